@@ -10,9 +10,16 @@ Jobs that write tables put them under the session's warehouse folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from waypoint.plans import aviation
+from pyspark.sql import functions as F
+
+from waypoint.operators import sketches
+from waypoint.operators.ranking import head_rows
+from waypoint.plans import aviation, exports, forecast, network, quality, rentals, report_loads, traffic
+from waypoint.schemas import FLIGHTS, RENTAL_RENAMES, STATE_RENAMES
+from waypoint.session import warehouse_root
+from waypoint.sources.catalog import Warehouse
 from waypoint.sources.files import require_paths
+from waypoint.sources.landing import Source, land_raw
 
 FLIGHT_MOVEMENTS = "flight_movements"
 AIRPORTS = "airports"
@@ -83,3 +90,286 @@ def top_aircraft_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_aircraft_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return aviation.top_aircraft_by_province(curated(spark, data_dir), loaded_airports(spark, data_dir))
+
+
+# --- aviation loads -----------------------------------------------------------------------
+
+
+def aviation_warehouse(spark: SparkSession, database: str = "aviation") -> Warehouse:
+    return Warehouse(spark, warehouse_root(spark), database)
+
+
+def rental_warehouse(spark: SparkSession, database: str = "car_rental") -> Warehouse:
+    return Warehouse(spark, warehouse_root(spark), database)
+
+
+def flights_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flights table from all report rows; overwrites table ``flights``."""
+    wh = aviation_warehouse(spark)
+    return wh.save_overwrite(aviation.load_flights(raw_movements(spark, data_dir)), "flights")
+
+
+def airports_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed airports table (21 columns); overwrites table ``airports``."""
+    wh = aviation_warehouse(spark)
+    return wh.save_overwrite(loaded_airports(spark, data_dir), "airports")
+
+
+def flights_curate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads flights, then overwrites ``flights_curated`` from the stored flights table."""
+    wh = aviation_warehouse(spark)
+    flights = flights_load(spark, data_dir)
+    return wh.save_overwrite(aviation.curate_flights(flights), "flights_curated")
+
+
+def airports_curate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads airports, then overwrites ``airports_curated`` from the stored table."""
+    wh = aviation_warehouse(spark)
+    airports = airports_load(spark, data_dir)
+    return wh.save_overwrite(aviation.curate_airports(airports), "airports_curated")
+
+
+def flights_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` loaded movements, newest first, then every other column ascending."""
+    flights = aviation.load_flights(raw_movements(spark, data_dir))
+    order = [F.col("fecha").desc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in flights.columns if c != "fecha"
+    ]
+    return head_rows(flights, n, order)
+
+
+def flights_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads every report file into a per-file ``flights`` table, replacing only those files."""
+    wh = aviation_warehouse(spark, "aviation_by_report")
+    return report_loads.load_reports(raw_movements(spark, data_dir), wh)
+
+
+def flights_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantines untypable rows into table ``flights_quarantine`` and loads the rest."""
+    wh = aviation_warehouse(spark, "aviation_checked")
+    good, bad = quality.split_quarantine(raw_movements(spark, data_dir))
+    stored_bad = wh.save_overwrite(bad, "flights_quarantine")
+    wh.save_overwrite(aviation.load_flights(good), "flights")
+    return stored_bad
+
+
+def flights_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes curated movements as quoted semicolon text and returns what reads back."""
+    folder = f"{warehouse_root(spark)}/exports/flights_curated_csv"
+    return exports.export_round_trip(curated(spark, data_dir), folder)
+
+
+def warehouse_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declares the typed flights table over its folder, stores loaded rows there, reads back."""
+    wh = aviation_warehouse(spark, "aviation_external")
+    flights = aviation.load_flights(raw_movements(spark, data_dir))
+    return exports.store_in_declared_table(flights, wh, "flights", FLIGHTS)
+
+
+def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the four raw tables in the raw zone and counts rows per delivered file."""
+    sources = [
+        Source(FLIGHT_MOVEMENTS, [table_path(data_dir, FLIGHT_MOVEMENTS)], file_column="source_file"),
+        Source(RENTAL_LISTINGS, [table_path(data_dir, RENTAL_LISTINGS)]),
+        Source(AIRPORTS, [table_path(data_dir, AIRPORTS)]),
+        Source(US_STATES, [table_path(data_dir, US_STATES)]),
+    ]
+    return land_raw(spark, sources, f"{warehouse_root(spark)}/raw_zone")
+
+
+# --- aviation reports ---------------------------------------------------------------------
+
+
+def monthly_passengers_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.monthly_passengers_by_airline(curated(spark, data_dir))
+
+
+def airline_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airline_share_by_month(curated(spark, data_dir))
+
+
+def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airport_traffic(curated(spark, data_dir), raw_airports(spark, data_dir))
+
+
+def route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.route_passengers(curated(spark, data_dir))
+
+
+def province_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.province_monthly_traffic(curated(spark, data_dir), raw_airports(spark, data_dir))
+
+
+def domestic_international_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.domestic_international_monthly(raw_movements(spark, data_dir))
+
+
+def daily_airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.daily_airport_movements(curated(spark, data_dir))
+
+
+def aircraft_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.aircraft_by_airline(curated(spark, data_dir))
+
+
+def movements_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.movements_by_hour(curated(spark, data_dir))
+
+
+def distinct_aircraft_by_airline_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.distinct_aircraft_by_airline(curated(spark, data_dir))
+
+
+def passenger_quantiles_by_airline_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.passenger_quantiles_by_airline(curated(spark, data_dir))
+
+
+def monthly_passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.monthly_passenger_forecast(curated(spark, data_dir))
+
+
+# --- delivery checks ----------------------------------------------------------------------
+
+
+def flights_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flights_quality_by_file(raw_movements(spark, data_dir))
+
+
+def late_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_movements(raw_movements(spark, data_dir))
+
+
+def repeated_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_movements(raw_movements(spark, data_dir))
+
+
+def resent_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resent_movements(raw_movements(spark, data_dir))
+
+
+def airline_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.airline_name_variants(raw_movements(spark, data_dir))
+
+
+def airports_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.airports_duplicate_codes(raw_airports(spark, data_dir))
+
+
+def unmatched_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_airport_codes(raw_movements(spark, data_dir), raw_airports(spark, data_dir))
+
+
+# --- route network ------------------------------------------------------------------------
+
+
+def airports_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airports_reachable(curated(spark, data_dir))
+
+
+def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_network_components(curated(spark, data_dir))
+
+
+def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_rank(curated(spark, data_dir))
+
+
+# --- rentals ------------------------------------------------------------------------------
+
+
+def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RENTAL_LISTINGS)
+
+
+def raw_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, US_STATES)
+
+
+def analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental analytics rows computed from the raw listings and states."""
+    return rentals.rental_analytics(raw_listings(spark, data_dir), raw_states(spark, data_dir))
+
+
+def rentals_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.clean_rentals(raw_listings(spark, data_dir))
+
+
+def states_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.clean_states(raw_states(spark, data_dir))
+
+
+def rental_analytics_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the analytics rows and overwrites table ``rental_analytics``."""
+    wh = rental_warehouse(spark)
+    return wh.save_overwrite(analytics(spark, data_dir), "rental_analytics")
+
+
+def header_rename_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw header to short name for the listings and states tables (fails on collisions)."""
+    rows = rentals.header_rename_rows(RENTAL_LISTINGS, raw_listings(spark, data_dir).columns, RENTAL_RENAMES)
+    rows += rentals.header_rename_rows(US_STATES, raw_states(spark, data_dir).columns, STATE_RENAMES)
+    return spark.createDataFrame(rows, "source string, position int, raw_name string, new_name string")
+
+
+def eco_rental_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.eco_rental_count(analytics(spark, data_dir))
+
+
+def bottom_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.bottom_states(analytics(spark, data_dir))
+
+
+def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.top_models(analytics(spark, data_dir))
+
+
+def top_models_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.top_models_labeled(analytics(spark, data_dir))
+
+
+def rentals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rentals_by_year(analytics(spark, data_dir))
+
+
+def top_eco_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.top_eco_cities(analytics(spark, data_dir))
+
+
+def avg_reviews_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.avg_reviews_by_fuel(analytics(spark, data_dir))
+
+
+def owner_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.owner_fleet_size(analytics(spark, data_dir))
+
+
+def rate_by_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rate_by_make_model(analytics(spark, data_dir))
+
+
+def eco_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.eco_share_by_state(analytics(spark, data_dir))
+
+
+def rating_by_fuel_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rating_by_fuel_and_type(rentals_clean(spark, data_dir))
+
+
+def states_without_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.states_without_rentals(analytics(spark, data_dir), states_clean(spark, data_dir))
+
+
+def rentals_by_state_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rentals_by_state_full(analytics(spark, data_dir), states_clean(spark, data_dir))
+
+
+def rental_state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rental_state_coverage(raw_listings(spark, data_dir), raw_states(spark, data_dir))
+
+
+def rentals_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rentals_rejected(raw_listings(spark, data_dir), raw_states(spark, data_dir))
+
+
+def rentals_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rentals.rentals_quality_report(raw_listings(spark, data_dir), raw_states(spark, data_dir))

@@ -53,14 +53,18 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def load_flights(
-    raw: DataFrame | Sequence[DataFrame], start: DateLike = LOAD_START, end: DateLike = LOAD_END
+    raw: DataFrame | Sequence[DataFrame],
+    start: DateLike = LOAD_START,
+    end: DateLike = LOAD_END,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Typed flights: report rows dated in ``[start, end]`` with integer passengers.
 
     Several report frames (say one per year) are unioned, each read once. ``fecha`` is
     parsed strictly as day/month/year; rows with an unparseable date drop out of the
     window. ``pasajeros`` is truncated toward zero (``'12.7'`` -> 12), junk gives NULL.
-    Other columns are copied as text unchanged; unused columns are not output.
+    Other columns are copied as text unchanged; unused columns are not output unless
+    named in ``keep`` (appended last).
     """
     frames = [raw] if isinstance(raw, DataFrame) else list(raw)
     text_cols = [c for c in FLIGHT_COLUMNS if c not in ("fecha", "pasajeros")]
@@ -69,6 +73,7 @@ def load_flights(
             parse_dmy("fecha").alias("fecha"),
             *text_cols,
             trunc_int("pasajeros").alias("pasajeros"),
+            *keep,
         )
         for f in frames
     ]
