@@ -15,10 +15,16 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Decimal number text: optional sign, digits with an optional point (or a leading point),
+# optional exponent, optional surrounding spaces. 'NaN', 'Infinity', '2,5' and '' do not match.
+NUMERIC_SHAPE = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def to_double(col: Column | str) -> Column:
-    """Numeric text to DOUBLE; empty text, junk, NaN and infinities give NULL."""
-    d = _col(col).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """Numeric text to DOUBLE; empty text, junk, NaN and values beyond DOUBLE give NULL."""
+    c = _col(col)
+    d = c.try_cast("double")
+    return F.when(c.rlike(NUMERIC_SHAPE) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def is_numeric_text(col: Column | str) -> Column:
@@ -38,9 +44,10 @@ def round_half_up_int(col: Column | str) -> Column:
 
 
 def to_float(col: Column | str) -> Column:
-    """Decimal text with a point to FLOAT (``'2,5'`` and junk give NULL)."""
-    f = _col(col).try_cast("float")
-    return F.when(~F.isnan(f) & (F.abs(f) != F.lit(float("inf"))), f)
+    """Decimal text with a point to FLOAT (``'2,5'``, ``'NaN'`` and junk give NULL)."""
+    c = _col(col)
+    f = c.try_cast("float")
+    return F.when(c.rlike(NUMERIC_SHAPE) & (F.abs(f) != F.lit(float("inf"))), f)
 
 
 def is_integer_text(col: Column | str) -> Column:
