@@ -9,11 +9,14 @@ Jobs that write tables put them under the session's warehouse folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypoint.operators import sketches
 from waypoint.operators.ranking import head_rows
+from waypoint.operators.relational import union_all
 from waypoint.plans import aviation, exports, forecast, network, quality, rentals, report_loads, traffic
 from waypoint.schemas import FLIGHTS, RENTAL_RENAMES, STATE_RENAMES
 from waypoint.session import warehouse_root
@@ -373,3 +376,54 @@ def rentals_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rentals_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rentals.rentals_quality_report(raw_listings(spark, data_dir), raw_states(spark, data_dir))
+
+
+# --- question runs ------------------------------------------------------------------------
+
+
+def _store_answers(spark: SparkSession, answers: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Store each answer as its own table and list them with their row counts.
+
+    The answers are independent Spark jobs, submitted from a few driver threads so small
+    answers do not wait for each other.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        stored = dict(zip(answers, pool.map(lambda item: warehouse.save_overwrite(item[1], item[0]), answers.items())))
+    summaries = [
+        table.groupBy(F.lit(name).alias("question")).agg(F.count(F.lit(1)).alias("rows"))
+        .select("question", F.lit(warehouse.qualified(name)).alias("table_name"), "rows")
+        for name, table in stored.items()
+    ]
+    return union_all(*summaries)
+
+
+def aviation_questions_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the curated tables, answers every aviation question from them, stores each answer."""
+    curated_table = flights_curate(spark, data_dir)
+    airports_table = airports_curate(spark, data_dir)
+    answers = {
+        "flight_count": aviation.flight_count(curated_table),
+        "airline_passengers_exact": aviation.airline_passengers_exact(curated_table),
+        "airline_passengers_like": aviation.airline_passengers_like(curated_table),
+        "flight_board_joined": aviation.flight_board_joined(curated_table, airports_table),
+        "flight_board_union": aviation.flight_board_union(curated_table),
+        "flight_board": aviation.flight_board(curated_table, airports_table),
+        "top_airlines": aviation.top_airlines(curated_table),
+        "top_aircraft_by_code": aviation.top_aircraft_by_code(curated_table),
+        "top_aircraft_by_province": aviation.top_aircraft_by_province(curated_table, airports_table),
+    }
+    return _store_answers(spark, answers, aviation_warehouse(spark, "aviation_answers"))
+
+
+def rental_questions_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the rental analytics table, answers the six rental questions, stores each answer."""
+    table = rental_analytics_build(spark, data_dir)
+    answers = {
+        "eco_rental_count": rentals.eco_rental_count(table),
+        "bottom_states": rentals.bottom_states(table),
+        "top_models": rentals.top_models(table),
+        "rentals_by_year": rentals.rentals_by_year(table),
+        "top_eco_cities": rentals.top_eco_cities(table),
+        "avg_reviews_by_fuel": rentals.avg_reviews_by_fuel(table),
+    }
+    return _store_answers(spark, answers, rental_warehouse(spark, "car_rental_answers"))

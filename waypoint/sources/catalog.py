@@ -129,7 +129,7 @@ def schema_report(
         for t in spark.catalog.listTables(db):
             if t.tableType == "TEMPORARY":
                 continue
-            for c in spark.catalog.listColumns(t.name, db):
+            for c in spark.catalog.listColumns(f"{_quote(db)}.{_quote(t.name)}"):
                 actual_rows.append((t.name.lower(), c.name.lower(), c.dataType.lower()))
     expected_rows = [
         (table.lower(), f.name.lower(), f.dataType.simpleString())
