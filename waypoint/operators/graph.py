@@ -1,23 +1,81 @@
 """Iterative graph algorithms as DataFrame jobs.
 
 Vertices and edges stay distributed; the driver only steers the loop with scalars (how
-many vertices changed, how far ranks moved). Every iteration's result is checkpointed to
-the cluster's checkpoint folder, which cuts the growing lineage and lets a lost executor
-be recovered from the last checkpoint instead of recomputing every earlier iteration.
+many vertices changed, how far ranks moved). Every iteration's result is written as
+Parquet under the cluster's checkpoint folder and read back: that cuts the growing lineage,
+lets a lost executor be recovered from the last written iteration instead of recomputing
+every earlier one, and gives the planner real file sizes (so small sides are broadcast).
+Folders of superseded iterations are deleted as the loop advances.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypoint.session import checkpoint_dir
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder (reliable, unlike a local checkpoint)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+# Rows per shuffle partition for the small, repeatedly shuffled vectors of an iteration.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A child session (same SparkContext, own SQL settings) for many short iterations.
+
+    Each iteration is a handful of stages over the same-sized vectors, so the plan is
+    fixed up front: adaptive re-planning between stages would cost more than it saves,
+    and the shuffle width follows the data instead of the cluster default.
+    """
+    child = spark.newSession()
+    width = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION)))
+    child.conf.set("spark.sql.adaptive.enabled", "false")
+    child.conf.set("spark.sql.shuffle.partitions", str(width))
+    return child
+
+
+class IterationStore:
+    """Writes iteration results under ``<checkpoint dir>/<name>-<id>/`` and reads them back.
+
+    Read-backs belong to ``session`` (by default the one the store was made with), so an
+    iterative job can run in an :func:`iteration_session` while writing where the cluster
+    keeps checkpoints.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.session = spark
+        self.root = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+        self.count = 0
+        self.paths: dict[int, str] = {}
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.count}"
+        self.count += 1
+        df.write.parquet(path)
+        out = self.session.read.parquet(path)
+        self.paths[id(out)] = path
+        return out
+
+    def path_of(self, df: DataFrame) -> str:
+        return self.paths[id(df)]
+
+    def reload(self, df: DataFrame, session: SparkSession) -> DataFrame:
+        """The same stored rows read in another session, tracked in place of ``df``."""
+        path = self.paths.pop(id(df))
+        out = session.read.parquet(path)
+        self.paths[id(out)] = path
+        return out
+
+    def release(self, df: DataFrame) -> None:
+        """Delete the folder behind ``df``, an iteration no longer referenced."""
+        path = self.paths.pop(id(df), None)
+        if path is None:
+            return
+        sc = self.session.sparkContext
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def shortest_hops(edges: DataFrame, start: str, src: str = "src", dst: str = "dst", max_hops: int | None = None) -> DataFrame:
@@ -27,8 +85,11 @@ def shortest_hops(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
     vertices already reached are removed with an anti join, and the search stops when a
     level adds nothing. The number of iterations is the eccentricity of ``start``.
     """
-    links = _persist(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
-    visited = _persist(
+    store = IterationStore(edges.sparkSession, "shortest-hops")
+    links = store.save(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
+    store.session = iteration_session(edges.sparkSession, links.count())
+    links = store.reload(links, store.session)
+    visited = store.save(
         links.filter(F.col("src") == F.lit(start)).select(F.col("src").alias("vertex")).distinct().withColumn("hops", F.lit(0))
     )
     frontier = visited
@@ -36,12 +97,18 @@ def shortest_hops(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
     while max_hops is None or level < max_hops:
         level += 1
         reached = frontier.join(links, frontier["vertex"] == links["src"]).select(F.col("dst").alias("vertex")).distinct()
-        fresh = _persist(reached.join(visited, "vertex", "left_anti").withColumn("hops", F.lit(level)))
+        fresh = store.save(reached.join(visited, "vertex", "left_anti").withColumn("hops", F.lit(level)))
+        if frontier is not visited:
+            store.release(frontier)
         if fresh.isEmpty():
+            store.release(fresh)
             break
-        visited = _persist(visited.unionByName(fresh))
-        frontier = fresh
-    return visited.filter(F.col("vertex") != F.lit(start))
+        grown = store.save(visited.unionByName(fresh))
+        store.release(visited)
+        visited, frontier = grown, fresh
+    store.release(links)
+    result = edges.sparkSession.read.parquet(store.path_of(visited))
+    return result.filter(F.col("vertex") != F.lit(start))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -53,16 +120,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = _persist(both.filter(F.col("a") != F.col("b")).distinct())
-    vertices = both.select(F.col("a").alias("vertex")).distinct()
-    labels = _persist(vertices.withColumn("component", F.col("vertex")))
+    store = IterationStore(edges.sparkSession, "components")
+    links = store.save(both.filter(F.col("a") != F.col("b")).distinct())
+    labels = store.save(both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
+    store.session = iteration_session(edges.sparkSession, links.count())
+    links = store.reload(links, store.session)
+    labels = store.reload(labels, store.session)
     while True:
         offers = (
             labels.join(links, labels["vertex"] == links["a"])
             .groupBy(F.col("b").alias("vertex"))
             .agg(F.min("component").alias("offer"))
         )
-        updated = _persist(
+        updated = store.save(
             labels.join(offers, "vertex", "left").select(
                 "vertex",
                 F.least("component", F.coalesce("offer", "component")).alias("component"),
@@ -70,9 +140,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             )
         )
         changed = not updated.filter(F.col("changed")).isEmpty()
-        labels = updated.drop("changed")
+        store.release(labels)
+        labels = updated
         if not changed:
             break
+    store.release(links)
+    labels = edges.sparkSession.read.parquet(store.path_of(labels)).select("vertex", "component")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("vertex", "component", "size")
 
@@ -83,57 +156,66 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 500,
+    tol: float = 1e-11,
+    max_iter: int = 1000,
+    steps_per_write: int = 10,
 ) -> DataFrame:
     """Stationary weighted PageRank: ``vertex, score`` with scores summing to 1.
 
     Each vertex passes ``damping`` of its score along its out-edges in proportion to
     weight; vertices without out-edges spread theirs evenly over all vertices; the rest,
-    ``1 - damping``, is spread evenly. Power iteration stops when the scores move less
-    than ``tol`` in total (L1). Per iteration the driver receives two numbers.
+    ``1 - damping``, is spread evenly.
+
+    Because dangling mass and teleportation are both spread uniformly, the scores are the
+    normalized solution of ``x = (1 - damping) / n + damping * P^T x`` (``P`` without rows
+    for dangling vertices), so an iteration needs no global sum: it is one join with the
+    transitions and one aggregation. ``steps_per_write`` iterations are chained in one plan
+    before the vector is written and the change (relative L1) is checked against ``tol``.
     """
     spark = edges.sparkSession
+    store = IterationStore(spark, "pagerank")
     links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     links = links.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_total = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = _persist(
+    transitions = store.save(
         links.join(out_total, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     )
-    vertices = (
-        links.select(F.col("src").alias("vertex"))
-        .unionByName(links.select(F.col("dst").alias("vertex")))
-        .distinct()
-        .join(out_total.select(F.col("src").alias("vertex"), F.lit(False).alias("dangling")), "vertex", "left")
-        .select("vertex", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+    vertices = store.save(
+        links.select(F.col("src").alias("vertex")).unionByName(links.select(F.col("dst").alias("vertex"))).distinct()
     )
-    vertices = _persist(vertices)
+    inner = iteration_session(spark, transitions.count())
+    transitions = store.reload(transitions, inner)
+    vertices = store.reload(vertices, inner)
     n = vertices.count()
-    if n == 0:
-        return spark.createDataFrame([], "vertex string, score double")
-    ranks = _persist(vertices.withColumn("score", F.lit(1.0 / n)))
-    dangling_mass = ranks.filter("dangling").agg(F.sum("score")).first()[0] or 0.0
-    teleport = (1.0 - damping) / n
-    for _ in range(max_iter):
-        spread = damping * dangling_mass / n
+    base = F.lit((1.0 - damping) / max(n, 1))
+
+    def step(x: DataFrame) -> DataFrame:
         inflow = (
-            ranks.join(transitions, ranks["vertex"] == transitions["src"])
+            x.join(transitions, x["vertex"] == transitions["src"])
             .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+            .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
         )
-        new = _persist(
-            vertices.join(inflow, "vertex", "left").join(ranks.select("vertex", F.col("score").alias("old")), "vertex").select(
-                "vertex",
-                "dangling",
-                (F.lit(teleport + spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-                "old",
-            )
+        return vertices.join(inflow, "vertex", "left").select(
+            "vertex", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
         )
-        moved, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))), F.sum(F.when(F.col("dangling"), F.col("score")))
+
+    x = store.save(vertices.select("vertex", F.lit(1.0 / max(n, 1)).alias("x")))
+    total = 1.0
+    done = 0
+    while n and done < max_iter:
+        y = x
+        for _ in range(steps_per_write):
+            y = step(y)
+        y = store.save(y)
+        done += steps_per_write
+        moved, total = y.join(x.select("vertex", F.col("x").alias("old")), "vertex").agg(
+            F.sum(F.abs(F.col("x") - F.col("old"))), F.sum("x")
         ).first()
-        dangling_mass = dangling_mass or 0.0
-        ranks = new.drop("old")
-        if moved < tol:
+        store.release(x)
+        x = y
+        if moved <= tol * total:
             break
-    return ranks.select("vertex", "score")
+    store.release(transitions)
+    store.release(vertices)
+    result = spark.read.parquet(store.path_of(x))
+    return result.select("vertex", (F.col("x") / F.lit(total)).alias("score"))
