@@ -22,6 +22,11 @@ _TEXT_OPTIONS = {
 }
 
 
+# On read, an unquoted empty field is NULL and a quoted one (``""``) is an empty string;
+# the reader's own NULL marker is set to a control character that text never holds.
+_READ_OPTIONS = {**_TEXT_OPTIONS, "nullValue": "\u0001"}
+
+
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -48,7 +53,7 @@ def csv_scan_typed(
     """
     return (
         spark.read.schema(schema)
-        .options(**_TEXT_OPTIONS)
+        .options(**_READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .csv(require_paths(spark, paths), header=True, sep=sep)
     )
@@ -56,7 +61,7 @@ def csv_scan_typed(
 
 def csv_scan_header(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Read delimited files taking names from the header and every field as text."""
-    return spark.read.options(**_TEXT_OPTIONS).csv(require_paths(spark, paths), header=True, sep=sep)
+    return spark.read.options(**_READ_OPTIONS).csv(require_paths(spark, paths), header=True, sep=sep)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", partition_by: Sequence[str] = ()) -> None:
@@ -82,7 +87,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     """Read back files written by :func:`write_delimited` with their declared schema."""
     return (
         spark.read.schema(schema)
-        .options(**_TEXT_OPTIONS)
+        .options(**_READ_OPTIONS)
         .option("header", "true")
         .option("sep", sep)
         .option("dateFormat", "yyyy-MM-dd")
