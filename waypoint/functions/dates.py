@@ -47,6 +47,21 @@ def as_date(value: str | dt.date) -> Column:
     return F.lit(value)
 
 
+def _as_pydate(value: str | dt.date) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def between_dates(col: Column | str, start: str | dt.date, end: str | dt.date) -> Column:
-    """Inclusive date range filter."""
-    return _col(col).between(as_date(start), as_date(end))
+    """Inclusive date range test that evaluates ``col`` once.
+
+    ``a BETWEEN s AND e`` expands to two comparisons, and when ``col`` is a parsed text
+    date pushed into a scan filter, each comparison would parse the text again. With
+    ``k = datediff(col, s)`` and ``L = e - s`` days, ``0 <= k <= L`` is ``|2k - L| <= L``.
+    NULL dates give NULL (the row is filtered out).
+    """
+    first, last = _as_pydate(start), _as_pydate(end)
+    span = (last - first).days
+    if span < 0:
+        return F.lit(False) & _col(col).isNotNull()
+    offset = F.datediff(_col(col), F.lit(first))
+    return F.abs(offset * 2 - F.lit(span)) <= F.lit(span)

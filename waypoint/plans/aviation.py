@@ -80,9 +80,23 @@ def load_flights(
     return union_all(*typed).filter(between_dates("fecha", start, end))
 
 
+# Spellings that reports use most; they settle the check without folding the text.
+COMMON_DOMESTIC = ("Doméstico", "Domestico")
+COMMON_INTERNATIONAL = ("Internacional", "INTERNACIONAL")
+
+
 def is_domestic(col: Column | str = "clasificacion_de_vuelo") -> Column:
-    """Domestic classification, ignoring surrounding spaces, case and accents."""
-    return fold_key(col) == F.lit(DOMESTIC)
+    """Domestic classification, ignoring surrounding spaces, case and accents.
+
+    The usual spellings are answered by an exact comparison; only other text pays for
+    folding (regular expression and character translation), with the same result.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return (
+        F.when(c.isin(*COMMON_DOMESTIC), F.lit(True))
+        .when(c.isin(*COMMON_INTERNATIONAL), F.lit(False))
+        .otherwise(fold_key(c) == F.lit(DOMESTIC))
+    )
 
 
 def curate_flights(flights: DataFrame) -> DataFrame:
