@@ -1,6 +1,6 @@
 """Column functions built from Spark SQL built-ins (JVM side, whole-stage codegen)."""
 
-from waypoint.functions.dates import as_date, between_dates, month_start, parse_dmy, utc_date, year_to_date
+from waypoint.functions.dates import as_date, between_dates, extract_year, month_start, parse_dmy, utc_date, year_to_date
 from waypoint.functions.numbers import (
     is_integer_text,
     is_numeric_text,
@@ -24,6 +24,7 @@ __all__ = [
     "as_date",
     "between_dates",
     "clean_code",
+    "extract_year",
     "concat_label",
     "fold_accents_lower",
     "fold_key",

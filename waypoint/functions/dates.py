@@ -26,8 +26,14 @@ def parse_dmy(col: Column | str) -> Column:
 
 
 def year_to_date(col: Column | str) -> Column:
-    """Integer year to 1 January of that year."""
-    return F.try_to_date(_col(col).cast("string"), "yyyy")
+    """Integer year to 1 January of that year; years outside 1..9999 and NULL give NULL."""
+    year = _col(col).try_cast("int")
+    return F.when(year.between(1, 9999), F.make_date(year, F.lit(1), F.lit(1)))
+
+
+def extract_year(col: Column | str) -> Column:
+    """Year of a DATE."""
+    return F.year(_col(col))
 
 
 def month_start(col: Column | str) -> Column:

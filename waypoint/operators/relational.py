@@ -99,6 +99,11 @@ def conform_schema(df: DataFrame, schema: StructType, casts: Mapping[str, Column
     return df.select(*out)
 
 
+def null_to_zero(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Replace NULL with 0 in ``cols``, keeping each column's type (FLOAT stays FLOAT)."""
+    return df.fillna(0, list(cols))
+
+
 # --- filters ----------------------------------------------------------------------------
 
 
