@@ -158,7 +158,9 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-11,
     max_iter: int = 1000,
-    steps_per_write: int = 10,
+    steps_per_write: int = 4,
+    max_squarings: int = 5,
+    squaring_growth: float = 4.0,
 ) -> DataFrame:
     """Stationary weighted PageRank: ``vertex, score`` with scores summing to 1.
 
@@ -167,47 +169,84 @@ def pagerank(
     ``1 - damping``, is spread evenly.
 
     Because dangling mass and teleportation are both spread uniformly, the scores are the
-    normalized solution of ``x = (1 - damping) / n + damping * P^T x`` (``P`` without rows
-    for dangling vertices), so an iteration needs no global sum: it is one join with the
-    transitions and one aggregation. ``steps_per_write`` iterations are chained in one plan
-    before the vector is written and the change (relative L1) is checked against ``tol``.
+    normalized solution of ``x = b + M x`` with ``b = (1 - damping) / n`` and
+    ``M = damping * P^T`` (``P`` without rows for dangling vertices), so a step needs no
+    global sum: one join with the matrix and one aggregation.
+
+    Steps are made longer by squaring: ``x -> c + M^(2^j) x`` covers ``2^j`` power steps.
+    A product's size is at most the sum over vertices of in-degree times out-degree; the
+    matrix is squared only while that bound stays within ``squaring_growth`` times its
+    current size, so a step never costs much more than before and a large or well-mixed
+    network keeps single steps instead of building a dense matrix. ``steps_per_write``
+    steps are chained in one plan before the vector is written and its change (relative
+    L1) is checked against ``tol``.
     """
     spark = edges.sparkSession
     store = IterationStore(spark, "pagerank")
     links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     links = links.groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_total = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = store.save(
-        links.join(out_total, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    matrix = store.save(
+        links.join(out_total, "src").select(
+            "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("m")
+        )
     )
     vertices = store.save(
-        links.select(F.col("src").alias("vertex")).unionByName(links.select(F.col("dst").alias("vertex"))).distinct()
+        matrix.select(F.col("src").alias("vertex")).unionByName(matrix.select(F.col("dst").alias("vertex"))).distinct()
     )
-    inner = iteration_session(spark, transitions.count())
-    transitions = store.reload(transitions, inner)
+    entries = matrix.count()
+    inner = iteration_session(spark, entries)
+    matrix = store.reload(matrix, inner)
     vertices = store.reload(vertices, inner)
     n = vertices.count()
-    base = F.lit((1.0 - damping) / max(n, 1))
+    if n == 0:
+        return spark.read.parquet(store.path_of(vertices)).select("vertex", F.lit(0.0).alias("score"))
 
-    def step(x: DataFrame) -> DataFrame:
+    def apply(m: DataFrame, x: DataFrame, shift: DataFrame | None) -> DataFrame:
+        """``shift + m x`` as a vector over all vertices (``shift`` NULL means ``b``)."""
         inflow = (
-            x.join(transitions, x["vertex"] == transitions["src"])
+            x.join(m, x["vertex"] == m["src"])
             .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
+            .agg(F.sum(F.col("x") * F.col("m")).alias("inflow"))
         )
-        return vertices.join(inflow, "vertex", "left").select(
-            "vertex", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+        flow = F.coalesce("inflow", F.lit(0.0))
+        if shift is None:
+            return vertices.join(inflow, "vertex", "left").select(
+                "vertex", (F.lit((1.0 - damping) / n) + flow).alias("x")
+            )
+        return shift.join(inflow, "vertex", "left").select("vertex", (F.col("x") + flow).alias("x"))
+
+    # c_0 = b, M_0 = M; then c_{j+1} = c_j + M_j c_j and M_{j+1} = M_j M_j.
+    shift = store.save(vertices.select("vertex", F.lit((1.0 - damping) / n).alias("x")))
+    span = 1
+    for _ in range(max_squarings):
+        indeg = matrix.groupBy(F.col("dst").alias("vertex")).agg(F.count(F.lit(1)).alias("i"))
+        outdeg = matrix.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("o"))
+        bound = indeg.join(outdeg, "vertex").agg(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
+        if bound > squaring_growth * max(entries, 1):
+            break
+        left, right = matrix.alias("l"), matrix.alias("r")
+        squared = (
+            left.join(right, F.col("l.src") == F.col("r.dst"))
+            .groupBy(F.col("r.src").alias("src"), F.col("l.dst").alias("dst"))
+            .agg(F.sum(F.col("l.m") * F.col("r.m")).alias("m"))
         )
+        next_shift = store.save(apply(matrix, shift, shift))
+        next_matrix = store.save(squared)
+        store.release(shift)
+        store.release(matrix)
+        shift, matrix, span = next_shift, next_matrix, span * 2
+        entries = matrix.count()
 
-    x = store.save(vertices.select("vertex", F.lit(1.0 / max(n, 1)).alias("x")))
+    x = store.save(vertices.select("vertex", F.lit(1.0 / n).alias("x")))
     total = 1.0
     done = 0
-    while n and done < max_iter:
+    while done < max_iter:
         y = x
         for _ in range(steps_per_write):
-            y = step(y)
+            y = apply(matrix, y, shift)
         y = store.save(y)
-        done += steps_per_write
+        done += steps_per_write * span
         moved, total = y.join(x.select("vertex", F.col("x").alias("old")), "vertex").agg(
             F.sum(F.abs(F.col("x") - F.col("old"))), F.sum("x")
         ).first()
@@ -215,7 +254,7 @@ def pagerank(
         x = y
         if moved <= tol * total:
             break
-    store.release(transitions)
-    store.release(vertices)
+    for frame in (matrix, shift, vertices):
+        store.release(frame)
     result = spark.read.parquet(store.path_of(x))
     return result.select("vertex", (F.col("x") / F.lit(total)).alias("score"))
