@@ -14,13 +14,13 @@ its earlier output instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from waypoint.plans.aviation import LOAD_END, LOAD_START, curate_flights, is_domestic, load_flights
 from waypoint.plans.traffic import daily_airport_movements, monthly_passengers_by_airline
@@ -137,19 +137,19 @@ def airline_month_stream(spark: SparkSession, landing_dir: str, store_dir: str)
 
 LATENESS_OUTPUT = "fecha date, movements long, dropped_late long"
 LATENESS_STATE = "movements long, dropped_late long, emitted boolean"
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _close_ms(day: dt.date, allowance_days: int) -> int:
-    """Start (UTC) of the day after ``day`` + allowance, in epoch milliseconds."""
-    close = dt.datetime.combine(day + dt.timedelta(days=allowance_days + 1), dt.time(), dt.timezone.utc)
-    return int((close - _EPOCH).total_seconds() * 1000)
+def _lateness_counter(allowance_days: int):
+    """The per-day state function.
 
+    It is a closure over standard-library and pandas names only, so it travels to the
+    executors by value and needs no installed copy of this package there.
+    """
 
-def _lateness_counter(allowance_days: int):
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def count(key, batches, state):
         day = key[0]
-        close = _close_ms(day, allowance_days)
+        close_at = dt.datetime.combine(day + dt.timedelta(days=allowance_days + 1), dt.time(), dt.timezone.utc)
+        close = int(close_at.timestamp() * 1000)
         movements, late, emitted = state.get if state.exists else (0, 0, False)
         if state.hasTimedOut:
             state.update((movements, late, True))
@@ -162,8 +162,7 @@ def _lateness_counter(allowance_days: int):
             movements += on_time
             late += len(pdf) - on_time
             changed_late = changed_late or len(pdf) > on_time
-        watermark = state.getCurrentWatermarkMs()
-        if emitted or close <= watermark:
+        if emitted or close <= state.getCurrentWatermarkMs():
             state.update((movements, late, True))
             if changed_late or not emitted:
                 yield pd.DataFrame({"fecha": [day], "movements": [movements], "dropped_late": [late]})
