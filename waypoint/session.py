@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; a cluster's own values win when already set.
+# Settings the jobs are tuned for (overrides passed to build_session win).
 RECOMMENDED_CONF = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed join partitions
+    # (one airline or state can hold a large share of rows) and switch a shuffle join to a
+    # broadcast when a side turns out small at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Large scans: about 256 MB of Parquet per task.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Report dates and arrival months are calendar values in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Overwrites replace whole tables unless a job asks for dynamic partition overwrite.
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming state grows with days x airports; RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
