@@ -5,7 +5,7 @@ The raw tables are registered as views named ``rental_listings`` and ``us_states
 
 from __future__ import annotations
 
-from waypoint.plans.aviation_sql import round_int, to_double, trunc_int
+from waypoint.plans.aviation_sql import round_int, trunc_int
 
 # Cleaned listings, cleaned states and the analytics rows (Texas excluded by name).
 RENTALS_WITH = f"""
