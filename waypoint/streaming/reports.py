@@ -6,9 +6,10 @@ progress in a checkpoint folder: after a stop or a lost executor it resumes from
 committed batch, neither losing nor repeating a report.
 
 Sinks are exactly-once: the incremental load uses the file sink (its commit log lists the
-files of each batch); the running counts use ``foreachBatch`` writing each batch into its
-own folder keyed by the batch id, overwritten on a retry, so a replayed batch replaces
-its earlier output instead of adding to it.
+files of each batch); the running counts use ``foreachBatch`` writing each batch's changed
+rows into its own folder keyed by the batch id, overwritten on a retry, so a replayed batch
+replaces its earlier output instead of adding to it. After each run the current counts are
+compacted into a snapshot, so reading them never scans the whole history of batches.
 """
 
 from __future__ import annotations
@@ -102,11 +103,61 @@ def start_counts_log(counts: DataFrame, log_dir: str, checkpoint: str) -> Stream
     )
 
 
-def current_counts(spark: SparkSession, log_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The latest stored row of every key: what the counts are after the last batch."""
+SNAPSHOT_PREFIX = "through="
+
+
+def _child_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` (none when it is missing)."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def current_counts(spark: SparkSession, store_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The latest stored row of every key: what the counts are after the last batch.
+
+    Reads the newest snapshot (see :func:`compact_counts`) plus only the logged batches
+    after it; the batch folders are partitions, so older batches are pruned, not scanned.
+    """
+    log_dir, snap_dir = f"{store_dir}/log", f"{store_dir}/snapshot"
+    snapshots = _child_numbers(spark, snap_dir, SNAPSHOT_PREFIX)
     log = spark.read.parquet(log_dir)
-    latest = F.max_by(F.struct(*[c for c in log.columns if c not in keys and c != BATCH_COLUMN]), BATCH_COLUMN)
-    return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    rows = log
+    if snapshots:
+        through = snapshots[-1]
+        base = spark.read.parquet(f"{snap_dir}/{SNAPSHOT_PREFIX}{through}").withColumn(BATCH_COLUMN, F.lit(through))
+        rows = base.unionByName(log.filter(F.col(BATCH_COLUMN) > through))
+    latest = F.max_by(F.struct(*values), BATCH_COLUMN)
+    return rows.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+
+
+def compact_counts(spark: SparkSession, store_dir: str, keys: Sequence[str]) -> None:
+    """Write the current counts as a snapshot through the last logged batch.
+
+    A new folder per snapshot (``snapshot/through=<batch>``); existing snapshots and
+    logged batches are left in place, and a snapshot already taken is not rewritten.
+    """
+    batches = _child_numbers(spark, f"{store_dir}/log", f"{BATCH_COLUMN}=")
+    if not batches:
+        return
+    snapshots = _child_numbers(spark, f"{store_dir}/snapshot", SNAPSHOT_PREFIX)
+    if snapshots and snapshots[-1] >= batches[-1]:
+        return
+    current = current_counts(spark, store_dir, keys)
+    current.write.parquet(f"{store_dir}/snapshot/{SNAPSHOT_PREFIX}{batches[-1]}")
+
+
+def _run_counts(spark: SparkSession, counts: DataFrame, store_dir: str, keys: Sequence[str]) -> DataFrame:
+    _run(start_counts_log(counts, f"{store_dir}/log", f"{store_dir}/checkpoint"))
+    if not _child_numbers(spark, f"{store_dir}/log", f"{BATCH_COLUMN}="):
+        return spark.createDataFrame([], counts.schema)
+    compact_counts(spark, store_dir, keys)
+    return current_counts(spark, store_dir, keys)
 
 
 def daily_movements_stream(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
@@ -117,8 +168,7 @@ def daily_movements_stream(spark: SparkSession, landing_dir: str, store_dir: str
     """
     curated = curate_flights(load_flights(report_stream(spark, landing_dir)))
     counts = daily_airport_movements(curated)
-    _run(start_counts_log(counts, f"{store_dir}/log", f"{store_dir}/checkpoint"))
-    return current_counts(spark, f"{store_dir}/log", ["fecha", "aeropuerto"]).select(
+    return _run_counts(spark, counts, store_dir, ["fecha", "aeropuerto"]).select(
         "fecha", "aeropuerto", "takeoffs", "landings", "movements", "total_pasajeros"
     )
 
@@ -127,8 +177,7 @@ def airline_month_stream(spark: SparkSession, landing_dir: str, store_dir: str)
     """Monthly passenger totals per airline (NULL airline its own group), kept current."""
     curated = curate_flights(load_flights(report_stream(spark, landing_dir)))
     counts = monthly_passengers_by_airline(curated)
-    _run(start_counts_log(counts, f"{store_dir}/log", f"{store_dir}/checkpoint"))
-    return current_counts(spark, f"{store_dir}/log", ["month", "aerolinea_nombre"]).select(
+    return _run_counts(spark, counts, store_dir, ["month", "aerolinea_nombre"]).select(
         "month", "aerolinea_nombre", "movements", "total_pasajeros"
     )
 
@@ -196,6 +245,5 @@ def daily_movements_with_lateness(
         "update",
         GroupStateTimeout.EventTimeTimeout,
     )
-    _run(start_counts_log(counts, f"{store_dir}/log", f"{store_dir}/checkpoint"))
-    return current_counts(spark, f"{store_dir}/log", ["fecha"]).select("fecha", "movements", "dropped_late")
+    return _run_counts(spark, counts, store_dir, ["fecha"]).select("fecha", "movements", "dropped_late")
 
