@@ -60,38 +60,47 @@ def loaded_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of curated movements dated 2021-12-01 to 2022-01-31: ``cantidad_vuelos``."""
     return aviation.flight_count(curated(spark, data_dir))
 
 
 def airline_passengers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers of curated movements whose airline is exactly 'Aerolíneas Argentinas'."""
     return aviation.airline_passengers_exact(curated(spark, data_dir))
 
 
 def airline_passengers_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers of curated movements whose airline contains 'AEROLINEAS ARGENTINAS', ignoring case."""
     return aviation.airline_passengers_like(curated(spark, data_dir))
 
 
 def flight_board_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board with both airports' names, taking ``origen_destino`` as the departure always."""
     return aviation.flight_board_joined(curated(spark, data_dir), loaded_airports(spark, data_dir))
 
 
 def flight_board_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board where take-offs fill only the departure columns and landings only the arrival ones."""
     return aviation.flight_board_union(curated(spark, data_dir))
 
 
 def flight_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Board whose direction follows the movement type."""
     return aviation.flight_board(curated(spark, data_dir), loaded_airports(spark, data_dir))
 
 
 def top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten named airlines with most passengers; ties by name ascending."""
     return aviation.top_airlines(curated(spark, data_dir))
 
 
 def top_aircraft_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten aircraft types with most movements whose other-end code contains AEP or EZE."""
     return aviation.top_aircraft_by_code(curated(spark, data_dir))
 
 
 def top_aircraft_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten aircraft types with most take-offs from airports in Buenos Aires city or province."""
     return aviation.top_aircraft_by_province(curated(spark, data_dir), loaded_airports(spark, data_dir))
 
 
@@ -99,10 +108,12 @@ def top_aircraft_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aviation_warehouse(spark: SparkSession, database: str = "aviation") -> Warehouse:
+    """The database (default ``aviation``) under the session's warehouse folder."""
     return Warehouse(spark, warehouse_root(spark), database)
 
 
 def rental_warehouse(spark: SparkSession, database: str = "car_rental") -> Warehouse:
+    """The database (default ``car_rental``) under the session's warehouse folder."""
     return Warehouse(spark, warehouse_root(spark), database)
 
 
@@ -184,50 +195,62 @@ def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_passengers_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements and passengers per (month, exact airline); a NULL airline is its own group."""
     return traffic.monthly_passengers_by_airline(curated(spark, data_dir))
 
 
 def airline_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each named airline's share of its month's passengers (NULL when the month carried none)."""
     return traffic.airline_share_by_month(curated(spark, data_dir))
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements, passengers, take-offs and landings per reporting airport, busiest first."""
     return traffic.airport_traffic(curated(spark, data_dir), raw_airports(spark, data_dir))
 
 
 def route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements and passengers per directed route; both ends of one flight count separately."""
     return traffic.route_passengers(curated(spark, data_dir))
 
 
 def province_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements and passengers per (month, province of the reporting airport)."""
     return traffic.province_monthly_traffic(curated(spark, data_dir), raw_airports(spark, data_dir))
 
 
 def domestic_international_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw movements per (month, kind) before curation, any year, with unusable passenger counts."""
     return traffic.domestic_international_monthly(raw_movements(spark, data_dir))
 
 
 def daily_airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take-offs, landings, all movements and passengers per (day, exact airport)."""
     return traffic.daily_airport_movements(curated(spark, data_dir))
 
 
 def aircraft_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements per aircraft type within each airline, ranked 1, 1, 3 inside the airline."""
     return traffic.aircraft_by_airline(curated(spark, data_dir))
 
 
 def movements_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements per (UTC hour, exact movement type); NULLs are their own values."""
     return traffic.movements_by_hour(curated(spark, data_dir))
 
 
 def distinct_aircraft_by_airline_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct aircraft types per named airline (relative standard deviation ``rsd``)."""
     return sketches.distinct_aircraft_by_airline(curated(spark, data_dir))
 
 
 def passenger_quantiles_by_airline_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of passengers per movement, per named airline."""
     return sketches.passenger_quantiles_by_airline(curated(spark, data_dir))
 
 
 def monthly_passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast passengers per named airline for the ``horizon`` months after the data."""
     return forecast.monthly_passenger_forecast(curated(spark, data_dir))
 
 
@@ -235,30 +258,37 @@ def monthly_passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report file: rows and the count of each defect."""
     return quality.flights_quality_by_file(raw_movements(spark, data_dir))
 
 
 def late_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rows per (file, movement month): arrived after the month following their month."""
     return quality.late_movements(raw_movements(spark, data_dir))
 
 
 def repeated_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows occurring more than once within the same report file, with their multiplicity."""
     return quality.repeated_movements(raw_movements(spark, data_dir))
 
 
 def resent_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows delivered in two or more files: the number of files and the first one."""
     return quality.resent_movements(raw_movements(spark, data_dir))
 
 
 def airline_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airline spellings that fold to the same name, for reconciliation."""
     return quality.airline_name_variants(raw_movements(spark, data_dir))
 
 
 def airports_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes registered more than once, per role (local code or IATA), with distinct names."""
     return quality.airports_duplicate_codes(raw_airports(spark, data_dir))
 
 
 def unmatched_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement codes the registry's IATA column cannot resolve, per role, with their usage."""
     return quality.unmatched_airport_codes(raw_movements(spark, data_dir), raw_airports(spark, data_dir))
 
 
@@ -266,14 +296,17 @@ def unmatched_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airports_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports reachable from AEP over directed domestic routes, with the fewest legs."""
     return network.airports_reachable(curated(spark, data_dir))
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each code's connected part (named by its smallest code) and the part's size."""
     return network.route_network_components(curated(spark, data_dir))
 
 
 def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger-network importance of each code: weighted PageRank over directed routes."""
     return network.airport_rank(curated(spark, data_dir))
 
 
@@ -294,10 +327,12 @@ def analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rentals_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated listings with short names, an integer rating and lower-cased text."""
     return rentals.clean_rentals(raw_listings(spark, data_dir))
 
 
 def states_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States with short names, the name and abbreviation lower-cased, everything text."""
     return rentals.clean_states(raw_states(spark, data_dir))
 
 
@@ -315,66 +350,82 @@ def header_rename_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eco_rental_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental rows of hybrid or electric vehicles rated at least 4 (rows, not trips)."""
     return rentals.eco_rental_count(analytics(spark, data_dir))
 
 
 def bottom_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five states with fewest rental rows; ties by name."""
     return rentals.bottom_states(analytics(spark, data_dir))
 
 
 def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent (make, model) pairs; ties by make then model."""
     return rentals.top_models(analytics(spark, data_dir))
 
 
 def top_models_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`top_models` with a chart label ``make model`` (a NULL part left out)."""
     return rentals.top_models_labeled(analytics(spark, data_dir))
 
 
 def rentals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental rows per manufacturing year 2010 to 2015, ascending."""
     return rentals.rentals_by_year(analytics(spark, data_dir))
 
 
 def top_eco_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cities with most hybrid or electric rows; same-named cities merge."""
     return rentals.top_eco_cities(analytics(spark, data_dir))
 
 
 def avg_reviews_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review count (not rating) per fuel type, the NULL type included."""
     return rentals.avg_reviews_by_fuel(analytics(spark, data_dir))
 
 
 def owner_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty owners with most listed vehicles and their mean daily rate; ties by owner."""
     return rentals.owner_fleet_size(analytics(spark, data_dir))
 
 
 def rate_by_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and the mean, minimum and maximum daily rate per (make, model)."""
     return rentals.rate_by_make_model(analytics(spark, data_dir))
 
 
 def eco_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hybrid and electric rows among each state's rows."""
     return rentals.eco_share_by_state(analytics(spark, data_dir))
 
 
 def rating_by_fuel_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and trips per (fuel type, body type, integer rating) of cleaned listings, any state."""
     return rentals.rating_by_fuel_and_type(rentals_clean(spark, data_dir))
 
 
 def states_without_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States (except the excluded one) with no analytics rows."""
     return rentals.states_without_rentals(analytics(spark, data_dir), states_clean(spark, data_dir))
 
 
 def rentals_by_state_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per state including states with none, fewest first."""
     return rentals.rentals_by_state_full(analytics(spark, data_dir), states_clean(spark, data_dir))
 
 
 def rental_state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per raw state value (NULL included) and the state name it resolves to."""
     return rentals.rental_state_coverage(raw_listings(spark, data_dir), raw_states(spark, data_dir))
 
 
 def rentals_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per reason the rental load leaves a listing out; first applicable reason wins."""
     return rentals.rentals_rejected(raw_listings(spark, data_dir), raw_states(spark, data_dir))
 
 
 def rentals_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each listing check, one row per check (0 when none fail)."""
     return rentals.rentals_quality_report(raw_listings(spark, data_dir), raw_states(spark, data_dir))
 
 
