@@ -20,13 +20,25 @@ def one_col(spark, values, dtype="string"):
 
 
 def test_parse_dmy_is_strict(spark):
-    values = ["17/08/2021", "7/8/2021", "31/02/2021", "x", "2021-08-17", "07/08/21", "", None, "29/02/2024", " 7/8/2021"]
+    values = [
+        "17/08/2021", "7/8/2021", "31/02/2021", "x", "2021-08-17", "07/08/21", "", None, "29/02/2024", " 7/8/2021",
+        "7/8/2021\n", "007/08/2021",
+    ]
     got = [r[0] for r in one_col(spark, values).select(parse_dmy("v")).collect()]
     assert got == [
-        dt.date(2021, 8, 17), dt.date(2021, 8, 7), None, None, None, None, None, None, dt.date(2024, 2, 29), None
+        dt.date(2021, 8, 17), dt.date(2021, 8, 7), None, None, None, None, None, None, dt.date(2024, 2, 29), None,
+        None, None,
     ]
 
 
+def test_hour_of_requires_two_digit_minutes(spark):
+    from waypoint.plans.traffic import hour_of
+
+    values = ["9:05", "21:30", "24:00", "9:5", "09:60", "9:05\n", None, "x"]
+    got = [r[0] for r in one_col(spark, values).select(hour_of("v")).collect()]
+    assert got == [9, 21, None, None, None, None, None, None]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_do_not_depend_on_ansi_mode(spark, ansi):
     spark.conf.set("spark.sql.ansi.enabled", ansi)

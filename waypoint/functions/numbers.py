@@ -17,7 +17,7 @@ def _col(col: Column | str) -> Column:
 
 # Decimal number text: optional sign, digits with an optional point (or a leading point),
 # optional exponent, optional surrounding spaces. 'NaN', 'Infinity', '2,5' and '' do not match.
-NUMERIC_SHAPE = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMERIC_SHAPE = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def to_double(col: Column | str) -> Column:
@@ -52,4 +52,4 @@ def to_float(col: Column | str) -> Column:
 
 def is_integer_text(col: Column | str) -> Column:
     """True when the text is an optionally signed run of digits; NULL input gives NULL."""
-    return _col(col).rlike(r"^[+-]?[0-9]+$")
+    return _col(col).rlike(r"^[+-]?[0-9]+\z")

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.functions.numbers import round_half_up_int, trunc_int
+from waypoint.functions.numbers import is_integer_text, round_half_up_int, trunc_int
 from waypoint.functions.text import concat_label
 from waypoint.operators.ranking import bottom_k, top_k
 from waypoint.operators.relational import rename_plan
@@ -302,7 +302,7 @@ def rentals_quality_report(listings: DataFrame, states: DataFrame) -> DataFrame:
         failing(fuel.isNull()).alias("fuel_missing"),
         failing(fuel.isNotNull() & (fuel != F.lower(F.trim(fuel)))).alias("fuel_not_canonical"),
         failing(F.col("state_abbr").isNull()).alias("state_unmatched"),
-        failing(year.isNotNull() & ~year.rlike(r"^[+-]?[0-9]+$")).alias("year_not_integer"),
+        failing(year.isNotNull() & ~is_integer_text(year)).alias("year_not_integer"),
         failing(F.col("owner_id").isNull()).alias("owner_missing"),
     )
     repeats = (
