@@ -27,7 +27,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "waypoint", master: str | None = None, **conf: str) -> SparkSession:
-    """Create or reuse a session with the recommended settings plus ``conf`` overrides."""
+    """Create a session with the recommended settings plus ``conf`` overrides.
+
+    When a session is already active it is returned as it is, with only the explicit
+    ``conf`` overrides applied: its owner's settings are not replaced.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        for key, value in conf.items():
+            active.conf.set(key, value)
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
