@@ -152,6 +152,9 @@ def test_report_reload_replaces_only_that_file(spark, scratch):
     table = load_reports(raw([r("3/1/2021", "30", "b.csv"), r("4/1/2021", "40", "b.csv")]), wh, files=["b.csv"])
     got = sorted((x.source_file, x.pasajeros) for x in table.collect())
     assert got == [("a.csv", 1), ("b.csv", 30), ("b.csv", 40)]
+    # A corrected b.csv whose only row is now outside the load window empties b.csv.
+    table = load_reports(raw([r("3/1/2020", "9", "b.csv")]), wh)
+    assert sorted((x.source_file, x.pasajeros) for x in table.collect()) == [("a.csv", 1)]
 
 
 def test_declaring_twice_is_harmless(spark, scratch):

@@ -3,7 +3,8 @@
 The flights table is partitioned by the report file a row came in. Loading a file
 overwrites only that file's partition (dynamic partition overwrite), so reloading a
 corrected report replaces its earlier rows, leaves other reports untouched, and loading
-the same file twice equals loading it once. Any number of files load in one job.
+the same file twice equals loading it once; a reloaded file left with no rows in the
+window has its partition emptied. Any number of files load in one job.
 """
 
 from __future__ import annotations
@@ -40,6 +41,28 @@ def load_reports(raw: DataFrame, warehouse: Warehouse, files: Sequence[str] | No
     )
     warehouse.declare(table, FLIGHTS_BY_REPORT, partition_by=[FILE_COLUMN])
     spark = raw.sparkSession
-    spark.sql(f"ALTER TABLE {warehouse.qualified(table)} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(warehouse.qualified(table))
+    name = warehouse.qualified(table)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    _empty_reloaded_files(raw, rows, name)
+    spark.catalog.refreshTable(name)
     return warehouse.table(table)
+
+
+def _empty_reloaded_files(raw: DataFrame, rows: DataFrame, table: str) -> None:
+    """Empty the partition of every loaded file that kept no rows this time.
+
+    Dynamic overwrite only replaces partitions that receive rows, so a reloaded report
+    whose rows now all fall outside the window would keep its old rows. A static
+    ``INSERT OVERWRITE ... PARTITION`` with no rows replaces them with nothing. Only the
+    names of such files reach the driver (reports, not rows).
+    """
+    delivered = raw.select(FILE_COLUMN).distinct()
+    kept = rows.select(FILE_COLUMN).distinct()
+    emptied = [r[0] for r in delivered.join(kept, FILE_COLUMN, "left_anti").collect() if r[0] is not None]
+    spark = raw.sparkSession
+    no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in FLIGHTS.fields)
+    for name in emptied:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({FILE_COLUMN} = :file) SELECT {no_rows} WHERE false",
+            args={"file": name},
+        )
