@@ -121,8 +121,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     store = IterationStore(edges.sparkSession, "components")
-    links = store.save(both.filter(F.col("a") != F.col("b")).distinct())
-    labels = store.save(both.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
+    distinct_pairs = store.save(both.distinct())
+    links = store.save(distinct_pairs.filter(F.col("a") != F.col("b")))
+    labels = store.save(
+        distinct_pairs.select(F.col("a").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
+    )
+    store.release(distinct_pairs)
     store.session = iteration_session(edges.sparkSession, links.count())
     links = store.reload(links, store.session)
     labels = store.reload(labels, store.session)
