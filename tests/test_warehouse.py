@@ -186,3 +186,31 @@ def test_write_delimited_partitions_by_report(spark, scratch):
     df = spark.createDataFrame([("x", "r1.csv"), ("y", "r2.csv")], "v string, source_file string")
     write_delimited(df, out, ";", partition_by=["source_file"])
     assert sorted(os.listdir(out))[-2:] == ["source_file=r1.csv", "source_file=r2.csv"]
+
+
+def test_schema_report_after_both_loads(spark, scratch):
+    from waypoint.schemas import EXPECTED_TABLES
+    from waypoint.sources.catalog import schema_report
+
+    folder = fresh(scratch, "report")
+    suffix = uuid.uuid4().hex[:6]
+    aviation_wh = Warehouse(spark, fresh(scratch, "wh"), f"aviation_{suffix}")
+    aviation.aviation_elt(spark, report_files(folder), registry_file(folder), aviation_wh)
+    rental_wh = Warehouse(spark, fresh(scratch, "wh"), f"rental_{suffix}")
+    # Made-up listing and state rows, already under the short raw names.
+    listings = spark.createDataFrame(
+        [("HYBRID", "4.5", "3", "2", "Austin", "US", "30", "-97", "CA", "1", "50", "Toyota", "Prius", "car", "2015")],
+        ", ".join(f"{c} string" for c in [
+            "fuel_type", "rating", "renter_trips_taken", "review_count", "location_city", "location_country",
+            "location_latitude", "location_longitude", "location_state", "owner_id", "rate_daily", "vehicle_make",
+            "vehicle_model", "vehicle_type", "vehicle_year",
+        ]),
+    )
+    states = spark.createDataFrame([("California", "CA")], "official_name_state string, usps_state_abbreviation string")
+    rental_wh.save_overwrite(rentals.rental_analytics(listings, states), "rental_analytics")
+    rows = schema_report(spark, [aviation_wh.database, rental_wh.database], EXPECTED_TABLES).collect()
+    assert {r.table_name for r in rows} == set(EXPECTED_TABLES)
+    assert all(r.matches for r in rows), [r for r in rows if not r.matches]
+    missing = schema_report(spark, [aviation_wh.database], EXPECTED_TABLES).collect()
+    assert {r.table_name for r in missing if r.actual_type is None} == {"rental_analytics"}
+    assert not any(r.matches for r in missing if r.table_name == "rental_analytics")
