@@ -160,3 +160,26 @@ def test_filters_three_valued_logic(spark):
     assert R.filter_not_null(df, ["v"]).count() == 2
     assert R.filter_contains(df, "v", "A").count() == 1
     assert R.filter_equals(spark.createDataFrame([("Aerolíneas",)], "v string"), "v", "AEROLINEAS", fold=True).count() == 1
+
+
+def test_between_dates_edges(spark):
+    from waypoint.functions import between_dates
+
+    days = [dt.date(2021, 12, 31), dt.date(2022, 1, 1), dt.date(2022, 1, 2), None]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    one_day = [r[0] for r in df.select(between_dates("d", "2022-01-01", "2022-01-01")).collect()]
+    assert one_day == [False, True, False, None]
+    window = [r[0] for r in df.select(between_dates("d", dt.date(2021, 12, 31), "2022-01-01")).collect()]
+    assert window == [True, True, False, None]
+    reversed_bounds = df.filter(between_dates("d", "2022-01-02", "2021-12-31")).count()
+    assert reversed_bounds == 0
+
+
+def test_year_to_date_and_back(spark):
+    from waypoint.functions import extract_year, year_to_date
+
+    df = spark.createDataFrame([(2015,), (0,), (10000,), (None,), (1,)], "y int")
+    rows = df.select(year_to_date("y").alias("d")).select("d", extract_year("d").alias("y")).collect()
+    assert [(r.d, r.y) for r in rows] == [
+        (dt.date(2015, 1, 1), 2015), (None, None), (None, None), (None, None), (dt.date(1, 1, 1), 1)
+    ]
