@@ -214,3 +214,28 @@ def test_schema_report_after_both_loads(spark, scratch):
     missing = schema_report(spark, [aviation_wh.database], EXPECTED_TABLES).collect()
     assert {r.table_name for r in missing if r.actual_type is None} == {"rental_analytics"}
     assert not any(r.matches for r in missing if r.table_name == "rental_analytics")
+
+
+def test_landed_copy_is_unchanged(spark, scratch):
+    from tests.conftest import data_dir
+
+    raw_zone = fresh(scratch, "raw")
+    source = f"{data_dir('odd')}/airports.parquet"
+    land_raw(spark, [Source("airports", [source])], raw_zone)
+    original = spark.read.parquet(source)
+    landed = spark.read.parquet(f"{raw_zone}/airports")
+    assert landed.schema == original.schema
+    assert_same_rows(landed.collect(), original.collect(), "landed copy")
+
+
+def test_quarantine_loads_only_good_rows(spark):
+    from tests.conftest import data_dir
+    from waypoint import jobs
+    from waypoint.plans.quality import split_quarantine
+
+    folder = data_dir("odd")
+    bad = jobs.flights_quarantine(spark, folder)
+    good, _ = split_quarantine(jobs.raw_movements(spark, folder))
+    stored = jobs.aviation_warehouse(spark, "aviation_checked").table("flights")
+    assert_same_rows(stored.collect(), aviation.load_flights(good).collect(), "good rows loaded")
+    assert bad.count() + good.count() == jobs.raw_movements(spark, folder).count()
