@@ -286,34 +286,29 @@ RENTAL_CHECKS = (
 def rentals_quality_report(listings: DataFrame, states: DataFrame) -> DataFrame:
     """Rows failing each listing check, one row per check (0 when none fail).
 
-    Per-row checks are summed in one pass; repeated rows are counted by grouping
-    identical rows (partial aggregation folds copies within each task first).
+    One pass: identical rows are grouped first (partial aggregation folds copies inside
+    each task, so a row repeated across a third of the input costs one row per task);
+    every check is a function of the row, so it is evaluated once per distinct row and
+    weighted by the number of copies. The copies beyond the first are the repeated rows.
     """
+    distinct_rows = listings.groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("__copies"))
     abbr = _abbreviations(states).select("state_abbr")
-    checked = listings.join(abbr, F.lower(listings["location_state"]) == abbr["state_abbr"], "left")
+    checked = distinct_rows.join(abbr, F.lower(distinct_rows["location_state"]) == abbr["state_abbr"], "left")
     fuel = F.col("fuel_type")
     year = F.col("vehicle_year")
-
-    def failing(cond: Column) -> Column:
-        return F.count(F.when(cond, F.lit(1)))
-
-    per_row = checked.agg(
-        failing(round_half_up_int("rating").isNull()).alias("rating_missing"),
-        failing(fuel.isNull()).alias("fuel_missing"),
-        failing(fuel.isNotNull() & (fuel != F.lower(F.trim(fuel)))).alias("fuel_not_canonical"),
-        failing(F.col("state_abbr").isNull()).alias("state_unmatched"),
-        failing(year.isNotNull() & ~is_integer_text(year)).alias("year_not_integer"),
-        failing(F.col("owner_id").isNull()).alias("owner_missing"),
-    )
-    repeats = (
-        listings.groupBy(*listings.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
+    copies = F.col("__copies")
+    checks = {
+        "rating_missing": round_half_up_int("rating").isNull(),
+        "fuel_missing": fuel.isNull(),
+        "fuel_not_canonical": fuel.isNotNull() & (fuel != F.lower(F.trim(fuel))),
+        "state_unmatched": F.col("state_abbr").isNull(),
+        "year_not_integer": year.isNotNull() & ~is_integer_text(year),
+        "owner_missing": F.col("owner_id").isNull(),
+    }
+    totals = checked.agg(
+        *[F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("bigint").alias(name) for name, cond in checks.items()],
+        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
     )
-    per_row_long = per_row.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("rows")) for c in RENTAL_CHECKS[:-1]])
-        ).alias("r")
+    return totals.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows")) for c in RENTAL_CHECKS])).alias("r")
     ).select("r.check", "r.rows")
-    repeat_long = repeats.select(F.lit("repeated_row").alias("check"), F.col("repeated_row").alias("rows"))
-    return per_row_long.unionByName(repeat_long)
