@@ -154,11 +154,12 @@ def airline_name_variants(raw: DataFrame) -> DataFrame:
 
 def airports_duplicate_codes(airports: DataFrame) -> DataFrame:
     """Codes registered more than once, per role (local code or IATA), with distinct names."""
-    by_role = [
-        airports.select(F.lit(role).alias("role"), F.col(role).alias("code"), "denominacion")
-        for role in ("aeropuerto", "iata")
-    ]
-    stacked = by_role[0].unionByName(by_role[1]).filter(F.col("code").isNotNull())
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("code")) for role in ("aeropuerto", "iata")])
+    stacked = (
+        airports.select(F.explode(roles).alias("r"), "denominacion")
+        .select("r.role", "r.code", "denominacion")
+        .filter(F.col("code").isNotNull())
+    )
     return (
         stacked.groupBy("role", "code")
         .agg(_count().alias("registrations"), F.count_distinct("denominacion").alias("names"))
