@@ -36,7 +36,7 @@ LISTED = 64
 SHARED = 31
 #: Lists up to this length are paired by a join, longer ones in blocks.
 SHORT_LIST = 24
-BLOCK = 1024
+BLOCK = 4096
 DEVIATIONS = 4.5
 
 
