@@ -220,6 +220,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     full = rows.filter("n_shingles > 0 and doc_id is not null")
     classes = store.save(full.groupBy("id").agg(F.min("doc_id").alias("doc_id")))
     reps = store.save(full.join(classes, ["id", "doc_id"]).dropDuplicates(["id"]).select("id", "n_shingles", "sketch"))
+    members = store.save(rows.select("doc_id", "n_shingles", "id"))
+    store.release(rows)
 
     postings = reps.select("id", "n_shingles", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
     often = postings.groupBy("value").agg(F.count(F.lit(1)).alias("found")).filter("found > 1")
@@ -258,8 +260,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest = parts.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = parts.join(smallest, "component").select("id", "component_id")
     # Sets are empty for many rows at once; these rows need no partner and stay out of the join.
-    alone = rows.filter("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    result = store.save(full.select("doc_id", "n_shingles", "id").join(found, "id").select("doc_id", "n_shingles", "component_id").union(alone))
-    for table in (rows, classes, reps, lists, first, sets, links, labels):
+    alone = members.filter("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    result = store.save(members.filter("n_shingles > 0 and doc_id is not null").join(found, "id").select("doc_id", "n_shingles", "component_id").union(alone))
+    for table in (members, classes, reps, lists, first, sets, links, labels):
         store.release(table)
     return result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
