@@ -1,7 +1,8 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
-Texts become templates: numbers, names and units turn into placeholders of their kind. Windows of WINDOW template words
-are hashed and joined with those of the benchmark. Where windows match, each value of the benchmark's text must
+Texts become templates: numbers, names and units turn into placeholders of their kind. Each document is first cut into
+chunks of half a WINDOW of template words; every window it shares with the benchmark holds such a chunk whole, so only documents with a
+known chunk go on. Their windows at all places are hashed and joined with those of the benchmark. Where windows match, each value of the benchmark's text must
 stand for one value in the document throughout; a chance match of a common phrase pattern does not hold that. All
 work is done by built-in functions.
 """
@@ -29,9 +30,9 @@ def _words(text: Column) -> Column:
     names = r"(?=\p{Lu})(?<=[\p{Ll}\p{N},;:] )"
     units = rf"(?<=\p{{N}} )(?=(?:{'|'.join(UNITS)})\b)"
     marked = F.regexp_replace(text, f"{names}|{units}", _MARK)
-    # Points and commas stay inside numbers.
-    plain = F.regexp_replace(marked, rf"(?:(?![.,]\p{{N}})[^\p{{L}}\p{{N}}\p{{M}}{_MARK}])+|(?<!\p{{N}})[.,]", " ")
-    return F.split(F.trim(plain), " +")
+    # ASCII, Latin-1 and typographic signs part words, but for points and commas inside numbers.
+    signs = r"\x00\x01\x03-+\-/:-@\[-`{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F\u3000-\u303F"
+    return F.filter(F.split(marked, rf"(?:[{signs}]++|[.,](?!\d))+"), lambda w: w != "")
 
 
 def _is_slot(word: Column) -> Column:
@@ -45,16 +46,27 @@ def _template(word: Column) -> Column:
     return F.when(_is_slot(word), kind).otherwise(F.lower(word))
 
 
+def template_chunks(rows: DataFrame, text: str, step: int, *keys: str) -> DataFrame:
+    """Hashes of half a WINDOW of template words, at every `step`-th place: the keys and chunk."""
+    size = WINDOW // 2
+    words = rows.select(*keys, F.transform(_words(F.coalesce(text, F.lit(""))), _template).alias("template"))
+    starts = F.sequence(F.lit(1), F.size("template") - size + 1, F.lit(step))
+    # A filter on the size would have the words worked out twice.
+    chunks = F.when(F.size("template") >= WINDOW, F.transform(starts, lambda i: F.xxhash64(F.slice("template", i, size))))
+    return words.select(*keys, F.explode(chunks).alias("chunk"))
+
+
 def template_windows(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     """Each window of a text: the keys, place, hash of its template and slots (the values in it, or NULL)."""
-    words = rows.select(*keys, _words(F.coalesce(text, F.lit(""))).alias("words")).filter(F.size("words") >= WINDOW)
+    words = rows.select(*keys, _words(F.coalesce(text, F.lit(""))).alias("words"))
     words = words.withColumn("filled", F.exists("words", _is_slot)).withColumn("template", F.transform("words", _template))
 
     def window(i: Column) -> Column:
         slots = F.filter(F.slice("words", i, WINDOW), _is_slot)
         return F.struct(i.alias("place"), F.xxhash64(F.slice("template", i, WINDOW)).alias("hash"), F.when(F.col("filled"), slots).alias("slots"))
 
-    return words.select(*keys, F.inline(F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), window)))
+    places = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - WINDOW + 1))
+    return words.select(*keys, F.inline(F.transform(places, window)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -67,10 +79,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     known = template_windows(items, "item_text", "item_id").select("item_id", F.col("place").alias("at"), "hash", F.col("slots").alias("asked"))
     known = known.filter(F.coalesce(F.size("asked"), F.lit(0)) <= WINDOW // 2)
     totals = known.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    if known.count() <= BROADCAST_WINDOWS:
+    few = known.count() <= BROADCAST_WINDOWS
+    if few:
         known, totals = F.broadcast(known), F.broadcast(totals)
     source = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("doc_text")).filter(F.col("doc_id").isNotNull())
-    hits = template_windows(source, "doc_text", "doc_id").join(known, "hash")
+    chunks = template_chunks(items, "item_text", 1).distinct()
+    chunks = F.broadcast(chunks) if few else chunks
+    likely = template_chunks(source, "doc_text", WINDOW // 2, "doc_id").join(chunks, "chunk", "left_semi").select("doc_id").distinct()
+    hits = template_windows(source.join(likely, "doc_id", "left_semi"), "doc_text", "doc_id").join(known, "hash")
     pairs = F.when(F.size("asked") > 0, F.arrays_zip(F.col("asked"), F.col("slots")))
     # One shift for each stretch of a document that follows the item word by word.
     stretches = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
