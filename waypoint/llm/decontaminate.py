@@ -83,9 +83,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     if few:
         known, totals = F.broadcast(known), F.broadcast(totals)
     source = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("doc_text")).filter(F.col("doc_id").isNotNull())
-    chunks = template_chunks(items, "item_text", 1).distinct()
+    chunks = template_chunks(items, "item_text", 1, "item_id").distinct().join(totals, "item_id")
     chunks = F.broadcast(chunks) if few else chunks
-    likely = template_chunks(source, "doc_text", WINDOW // 2, "doc_id").join(chunks, "chunk", "left_semi").select("doc_id").distinct()
+    # Half the windows of an item hold two chunks or more, unless it has six windows at most.
+    met = template_chunks(source, "doc_text", WINDOW // 2, "doc_id").join(chunks, "chunk").groupBy("doc_id", "item_id").agg(
+        F.size(F.collect_set("chunk")).alias("chunks"), F.first("windows").alias("windows")
+    )
+    likely = met.filter("chunks > 1 or windows <= 6").select("doc_id").distinct()
     hits = template_windows(source.join(likely, "doc_id", "left_semi"), "doc_text", "doc_id").join(known, "hash")
     pairs = F.when(F.size("asked") > 0, F.arrays_zip(F.col("asked"), F.col("slots")))
     # One shift for each stretch of a document that follows the item word by word.
