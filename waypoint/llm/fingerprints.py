@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 SAMPLES = 32
-ROWS_PER_BUCKET = 1000
-MOST_BUCKETS = 1 << 14
+ROWS_PER_BUCKET = 250
+MOST_BUCKETS = 1 << 16
+#: Several small buckets make tasks of more even size than one large one.
+ROWS_PER_TASK = 2000
 _GAPS = r"[\x20\x09-\x0D]+"
 
 
@@ -74,7 +76,8 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     ids = rows.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"))
-    buckets = max(1, min(MOST_BUCKETS, ids.count() // ROWS_PER_BUCKET))
+    count = ids.count()
+    buckets = max(1, min(MOST_BUCKETS, count // ROWS_PER_BUCKET))
     # Each bound is the largest id of its bucket. The exact largest id closes the last one.
     cuts = ids.select(F.percentile_approx("doc_id", [i / buckets for i in range(1, buckets)] or [1.0], 10 * buckets).alias("cuts"), F.max("doc_id").alias("top")).first()
     if cuts["top"] is None:
@@ -94,7 +97,7 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     places = F.when(closing, F.array(F.struct(F.col("own").alias("bucket"), F.lit(False).alias("guest")), F.struct(after.alias("bucket"), F.lit(True).alias("guest")))).otherwise(
         F.array(F.struct(F.col("own").alias("bucket"), F.lit(False).alias("guest")))
     )
-    spread = rows.select("doc_id", "text", F.inline(places))
+    spread = rows.select("doc_id", "text", F.inline(places)).repartition(min(buckets, count // ROWS_PER_TASK + 1), "bucket")
     order = Window.partitionBy("bucket").orderBy("guest", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
     return spread.select("bucket", F.row_number().over(order).alias("place"), "doc_id", "text", F.coalesce(F.lead("text").over(order), F.lit("")).alias("next_text"), "guest")
 
