@@ -23,7 +23,7 @@ from waypoint.llm.linear import Penalty, sampled, softmax, train
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 #: Labelled documents of each language that the weights are learned from.
-SAMPLE_PER_LANGUAGE = 1200
+SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
 SLICE_CHARS = 1 << 19
 _GAP = "\n\n"
