@@ -58,7 +58,12 @@ def _as_pydate(value: str | dt.date) -> dt.date:
 
 
 def between_dates(col: Column | str, start: str | dt.date, end: str | dt.date) -> Column:
-    """Inclusive date range test that evaluates ``col`` once.
+    """Inclusive date range test on a stored DATE column; both bounds reach the table scan."""
+    return _col(col).between(F.lit(_as_pydate(start)), F.lit(_as_pydate(end)))
+
+
+def parsed_between_dates(col: Column | str, start: str | dt.date, end: str | dt.date) -> Column:
+    """Inclusive date range test that evaluates ``col`` once, for dates parsed from text.
 
     ``a BETWEEN s AND e`` expands to two comparisons, and when ``col`` is a parsed text
     date pushed into a scan filter, each comparison would parse the text again. With

@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.functions.dates import between_dates, parse_dmy
+from waypoint.functions.dates import between_dates, parse_dmy, parsed_between_dates
 from waypoint.functions.numbers import to_float, trunc_int
 from waypoint.functions.text import fold_key
 from waypoint.operators.ranking import top_k
-from waypoint.operators.relational import contains_text, union_all
+from waypoint.operators.relational import contains_text, count_rows, join_dimension_twice, sum_total, union_all
 from waypoint.schemas import AIRPORT_COLUMNS, AIRPORTS_UNUSED, FLIGHT_COLUMNS, FLIGHTS_UNUSED
 from waypoint.sources.catalog import Warehouse
 from waypoint.sources.files import csv_scan_header
@@ -77,7 +77,7 @@ def load_flights(
         )
         for f in frames
     ]
-    return union_all(*typed).filter(between_dates("fecha", start, end))
+    return union_all(*typed).filter(parsed_between_dates("fecha", start, end))
 
 
 # Spellings that reports use most; they settle the check without folding the text.
@@ -157,9 +157,7 @@ def flight_count(curated: DataFrame, start: DateLike = "2021-12-01", end: DateLi
 
     Each row is a movement, so a flight reported at both ends counts twice.
     """
-    return curated.filter(between_dates("fecha", start, end)).agg(
-        F.count(F.lit(1)).alias("cantidad_vuelos")
-    )
+    return count_rows(curated.filter(between_dates("fecha", start, end)), "cantidad_vuelos")
 
 
 def airline_passengers_exact(
@@ -170,7 +168,7 @@ def airline_passengers_exact(
 ) -> DataFrame:
     """Passengers of movements whose airline equals ``airline`` exactly; NULL when none."""
     kept = curated.filter(between_dates("fecha", start, end) & (F.col("aerolinea_nombre") == F.lit(airline)))
-    return kept.agg(F.sum("pasajeros").cast("bigint").alias("total_pasajeros"))
+    return sum_total(kept, "pasajeros", "total_pasajeros")
 
 
 def airline_passengers_like(
@@ -185,7 +183,7 @@ def airline_passengers_like(
     Accents matter unless ``fold``; NULL names never match. NULL when nothing matches.
     """
     kept = curated.filter(between_dates("fecha", start, end) & contains_text("aerolinea_nombre", text, fold))
-    return kept.agg(F.sum("pasajeros").cast("bigint").alias("total_pasajeros"))
+    return sum_total(kept, "pasajeros", "total_pasajeros")
 
 
 BOARD_COLUMNS = [
@@ -199,10 +197,9 @@ BOARD_COLUMNS = [
 ]
 
 
-def _airport_names(airports: DataFrame, key: str, city_col: str, prefix: str) -> DataFrame:
-    return airports.filter(F.col(key).isNotNull()).select(
-        F.col(key).alias(f"{prefix}_code"), F.col(city_col).alias(f"{prefix}_city")
-    )
+def _newest_first() -> list[Column]:
+    """Latest date and time first; the codes only spread the rows of a busy day over several partitions."""
+    return [F.desc("fecha"), F.desc_nulls_last("hora"), F.asc("codigo_aeropuerto_salida"), F.asc("codigo_aeropuerto_arribo")]
 
 
 def _board(
@@ -215,20 +212,11 @@ def _board(
         arrival.alias("codigo_aeropuerto_arribo"),
         "pasajeros",
     )
-    dep = _airport_names(airports, key, city_col, "dep")
-    arr = _airport_names(airports, key, city_col, "arr")
-    joined = legs.join(dep, legs["codigo_aeropuerto_salida"] == dep["dep_code"], "inner").join(
-        arr, legs["codigo_aeropuerto_arribo"] == arr["arr_code"], "inner"
-    )
-    return joined.select(
-        "fecha",
-        "hora",
-        "codigo_aeropuerto_salida",
-        F.col("dep_city").alias("ciudad_salida"),
-        "codigo_aeropuerto_arribo",
-        F.col("arr_city").alias("ciudad_arribo"),
-        "pasajeros",
-    ).orderBy(F.col("fecha").desc())
+    roles = {
+        "ciudad_salida": ("codigo_aeropuerto_salida", city_col),
+        "ciudad_arribo": ("codigo_aeropuerto_arribo", city_col),
+    }
+    return join_dimension_twice(legs, airports, roles, key).select(*BOARD_COLUMNS).orderBy(*_newest_first())
 
 
 def flight_board_joined(
@@ -289,7 +277,7 @@ def flight_board_union(curated: DataFrame, start: DateLike = BOARD_START, end: D
         "pasajeros",
         F.when(landing, F.col("aeropuerto")).alias("codigo_aeropuerto_arribo"),
         F.when(landing, F.col("origen_destino")).alias("ciudad_arribo"),
-    ).orderBy(F.col("fecha").desc())
+    ).orderBy(*_newest_first())
 
 
 def top_airlines(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waypoint.functions.numbers import is_integer_text, round_half_up_int, trunc_int
 from waypoint.functions.text import concat_label
 from waypoint.operators.ranking import bottom_k, top_k
-from waypoint.operators.relational import rename_plan
+from waypoint.operators.relational import avg_by, rename_plan
 from waypoint.schemas import RENTAL_RENAMES, STATE_RENAMES
 from waypoint.sources.catalog import Warehouse
 from waypoint.sources.files import csv_scan_header
@@ -167,7 +167,7 @@ def top_eco_cities(analytics: DataFrame, k: int = 5) -> DataFrame:
 
 def avg_reviews_by_fuel(analytics: DataFrame) -> DataFrame:
     """Mean review count (not rating) per fuel type, the NULL type included."""
-    return analytics.groupBy("fueltype").agg(F.avg("reviewcount").alias("average_reviews"))
+    return avg_by(analytics, ["fueltype"], "reviewcount", "average_reviews")
 
 
 def owner_fleet_size(analytics: DataFrame, k: int = 20) -> DataFrame:

@@ -126,6 +126,9 @@ STATE_RENAMES = {
     "iso_3166_3_area_code": "iso_area_code",
     "area_type": "type",
     "usps_state_abbreviation": "state_abbr",
+    # The same columns under the publisher's own headers.
+    "year": "geo_year",
+    "united_states_postal_service_state_abbreviation": "state_abbr",
 }
 
 # Expected warehouse schemas, for the schema report.

@@ -1,13 +1,15 @@
 """Warehouse tables in the Spark catalog.
 
 Every table lives in its own folder (two tables never share one) and is declared as an
-external Parquet table over it. Loads overwrite, so re-running a job leaves the same rows;
-appends are explicit. Parquet gives the scans predicate pushdown, column pruning and
+external Parquet table over it. A load writes a new folder and points the table at it once
+all rows are written: a failed load leaves the earlier rows, and of two loads at once one wins whole. Folders that no
+table points at any more stay until someone deletes them. Appends are explicit. Parquet gives the scans predicate pushdown, column pruning and
 vectorized reads.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,13 +26,16 @@ def _quote(name: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A catalog database whose tables each live in ``<root>/<database>/<table>``."""
+    """A catalog database whose tables each live in a folder under ``<root>/<database>``."""
 
     spark: SparkSession
     root: str
     database: str
 
     def location(self, table: str) -> str:
+        """The folder the table points at, or the one it gets when it is declared."""
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            return stored_location(self.spark, self.qualified(table))
         return f"{self.root.rstrip('/')}/{self.database}/{table}"
 
     def qualified(self, table: str) -> str:
@@ -40,13 +45,10 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}")
 
     def save_overwrite(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace ``table`` from ``df`` in its own folder; returns the stored table."""
+        """Create or replace ``table`` from ``df`` in a new folder; returns the rows just stored."""
         self.ensure_database()
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(table))
-        return self.spark.table(self.qualified(table))
+        folder = f"{self.root.rstrip('/')}/{self.database}/{table}-{uuid.uuid4().hex[:12]}"
+        return replace_table(df, self.qualified(table), folder, partition_by)
 
     def insert_append(self, df: DataFrame, table: str) -> None:
         """Append rows to an existing table after conforming them to its schema by name."""
@@ -88,13 +90,32 @@ def create_external_table(
     )
 
 
-def save_overwrite(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Create or replace a catalog table from ``df`` (in ``path`` when given)."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+def stored_location(spark: SparkSession, table: str) -> str:
+    """The folder that an existing catalog table points at."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def replace_table(df: DataFrame, table: str, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to the new ``folder``, then point ``table`` at it; returns the rows of that folder.
+
+    A table of the same columns is moved by one catalog change; another is dropped and declared anew (its files stay).
+    """
+    spark = df.sparkSession
+    df.write.partitionBy(*partition_by).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    columns = [(f.name, f.dataType) for f in stored.schema]
+    if spark.catalog.tableExists(table) and (partition_by or [(f.name, f.dataType) for f in spark.table(table).schema] != columns):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    names = ", ".join(f"{_quote(name)} {kind.simpleString()}" for name, kind in columns)
+    parts = f" PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({names}) USING parquet{parts} LOCATION '{folder}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return stored
 
 
 def insert_append(df: DataFrame, table: str) -> None:

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from waypoint.operators.relational import union_by_name
+
 # Reader and writer options that make quoted text round-trip exactly: doubled quotes
 # inside a field, separators and line breaks inside quotes, and white space kept as is.
 _TEXT_OPTIONS = {
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -45,23 +46,58 @@ def require_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
 
 
 def csv_scan_typed(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType, sep: str = ";"
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, sep: str = ";", multi_line: bool = False
 ) -> DataFrame:
     """Read delimited files with a header, binding fields to ``schema`` by position.
 
-    Extra trailing fields are dropped; missing or malformed fields become NULL.
+    Extra trailing fields are dropped; missing or malformed fields become NULL. Large files are read by several
+    tasks; with ``multi_line`` values may hold line breaks, but each file is then read by one task.
     """
     return (
         spark.read.schema(schema)
         .options(**_READ_OPTIONS)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
         .csv(require_paths(spark, paths), header=True, sep=sep)
     )
 
 
-def csv_scan_header(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
-    """Read delimited files taking names from the header and every field as text."""
-    return spark.read.options(**_READ_OPTIONS).csv(require_paths(spark, paths), header=True, sep=sep)
+def _files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The data files under ``paths``, those with the same first line together.
+
+    Only file names and first lines reach the driver. Names starting with ``_`` or ``.`` are no data.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        waiting = list(fs.globStatus(hpath))
+        while waiting:
+            status = waiting.pop(0)
+            name = status.getPath().getName()
+            if status.isDirectory():
+                waiting += [s for s in fs.listStatus(status.getPath()) if s.getPath().getName()[0] not in "_."]
+            elif status.getLen() and name[0] not in "_.":
+                codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(status.getPath())
+                stream = fs.open(status.getPath())
+                source = codec.createInputStream(stream) if codec else stream
+                first = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8")).readLine()
+                source.close()
+                groups.setdefault(first, []).append(status.getPath().toString())
+    return list(groups.values())
+
+
+def csv_scan_header(spark: SparkSession, paths: str | Sequence[str], sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """Read delimited files taking names from each file's own header and every field as text.
+
+    Columns are matched by name, so files may order them differently; a column that a file lacks is NULL in its rows.
+    ``multi_line`` is as in :func:`csv_scan_typed`.
+    """
+    paths = require_paths(spark, paths)
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", multi_line)
+    groups = _files_by_header(spark, paths) or [paths]
+    return union_by_name(*[reader.csv(files, header=True, sep=sep) for files in groups])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", partition_by: Sequence[str] = ()) -> None:
@@ -93,5 +129,6 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
         .csv(path)
     )
