@@ -1,7 +1,7 @@
 """Structured Streaming over arriving movement reports.
 
-Reports land as files in a folder; the stream picks them up oldest first, one report per
-micro-batch, so a report is never split and arrival order is kept. Every query keeps its
+Reports land as files in a folder and the stream picks them up oldest first, as many at a time as there are. No
+result hangs on how the files fall into batches. Every query keeps its
 progress in a checkpoint folder: after a stop or a lost executor it resumes from the last
 committed batch, neither losing nor repeating a report.
 
@@ -14,14 +14,11 @@ compacted into a snapshot, so reading them never scans the whole history of batc
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from waypoint.plans.aviation import LOAD_END, LOAD_START, curate_flights, is_domestic, load_flights
 from waypoint.plans.traffic import daily_airport_movements, monthly_passengers_by_airline
@@ -31,15 +28,14 @@ from waypoint.sources.catalog import Warehouse
 BATCH_COLUMN = "batch_id"
 
 
-def report_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def report_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw movement rows of the report files landing in ``landing_dir``, oldest file first.
 
     Files are Parquet with the raw report columns; ``source_file`` may come from a
-    ``source_file=<name>`` folder. One file per micro-batch keeps each report whole.
+    ``source_file=<name>`` folder.
     """
     return (
         spark.readStream.schema(RAW_MOVEMENTS)
-        .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .parquet(landing_dir)
@@ -184,66 +180,19 @@ def airline_month_stream(spark: SparkSession, landing_dir: str, store_dir: str)
 
 # --- daily counts with a lateness allowance -----------------------------------------------
 
-LATENESS_OUTPUT = "fecha date, movements long, dropped_late long"
-LATENESS_STATE = "movements long, dropped_late long, emitted boolean"
-
-
-def _lateness_counter(allowance_days: int):
-    """The per-day state function.
-
-    It is a closure over standard-library and pandas names only, so it travels to the
-    executors by value and needs no installed copy of this package there.
-    """
-
-    def count(key, batches, state):
-        day = key[0]
-        close_at = dt.datetime.combine(day + dt.timedelta(days=allowance_days + 1), dt.time(), dt.timezone.utc)
-        close = int(close_at.timestamp() * 1000)
-        movements, late, emitted = state.get if state.exists else (0, 0, False)
-        if state.hasTimedOut:
-            state.update((movements, late, True))
-            yield pd.DataFrame({"fecha": [day], "movements": [movements], "dropped_late": [late]})
-            return
-        changed_late = False
-        for pdf in batches:
-            arrived = pd.to_datetime(pdf["received_at"], utc=True).astype("int64") // 1_000_000
-            on_time = int((arrived < close).sum())
-            movements += on_time
-            late += len(pdf) - on_time
-            changed_late = changed_late or len(pdf) > on_time
-        if emitted or close <= state.getCurrentWatermarkMs():
-            state.update((movements, late, True))
-            if changed_late or not emitted:
-                yield pd.DataFrame({"fecha": [day], "movements": [movements], "dropped_late": [late]})
-        else:
-            state.update((movements, late, False))
-            state.setTimeoutTimestamp(close)
-
-    return count
-
 
 def daily_movements_with_lateness(
     spark: SparkSession, landing_dir: str, store_dir: str, allowance_days: int = 45
 ) -> DataFrame:
-    """Daily domestic movements, each day emitted once its lateness allowance has passed.
+    """Daily domestic movements: those that arrived within the allowance, and those that came too late.
 
-    Event time is the report's arrival (``received_at``). A row counts as on time when it
-    arrives before the start (UTC) of day ``fecha + allowance + 1``; rows arriving later
-    are counted apart in ``dropped_late``. A day is emitted when the arrival watermark
-    passes its close, and re-emitted if late rows keep arriving for it.
+    A row is on time when its own ``received_at`` lies before the start (UTC) of day ``fecha + allowance + 1``. This hangs
+    on the row alone, so neither the split of the input into batches nor its order matters and no row is dropped. A
+    day's counts are written whenever a batch changes them: ``movements`` is final once the allowance has passed, and
+    days still open when the input ends are there with the rows received so far.
     """
-    rows = (
-        load_flights(report_stream(spark, landing_dir), LOAD_START, LOAD_END, keep=["received_at"])
-        .filter(is_domestic())
-        .select("fecha", "received_at")
-        .withWatermark("received_at", "0 seconds")
-    )
-    counts = rows.groupBy("fecha").applyInPandasWithState(
-        _lateness_counter(allowance_days),
-        LATENESS_OUTPUT,
-        LATENESS_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    closes = (F.unix_date("fecha") + allowance_days + 1).cast("long") * F.lit(86_400_000_000)
+    on_time = F.unix_micros("received_at") < closes
+    rows = load_flights(report_stream(spark, landing_dir), LOAD_START, LOAD_END, keep=["received_at"]).filter(is_domestic())
+    counts = rows.groupBy("fecha").agg(F.count_if(on_time).alias("movements"), F.count_if(~on_time).alias("dropped_late"))
     return _run_counts(spark, counts, store_dir, ["fecha"]).select("fecha", "movements", "dropped_late")
-
