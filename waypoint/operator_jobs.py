@@ -194,7 +194,16 @@ def count_by_expr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated movements, newest first (a distributed range-partitioned sort)."""
-    return ranking.sort_rows(jobs.curated(spark, data_dir), ["fecha"], descending=True)
+    return ranking.sort_rows(jobs.curated(spark, data_dir), ["fecha", "horautc", "aeropuerto", "origen_destino"], descending=True)
+
+
+def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take-offs with their departure airport and landings with their arrival airport, stacked by name."""
+    curated = jobs.curated(spark, data_dir)
+    tipo = F.col("tipo_de_movimiento")
+    takeoffs = curated.filter(tipo == aviation.TAKEOFF).select("fecha", F.col("aeropuerto").alias("salida"), "pasajeros")
+    landings = curated.filter(tipo == aviation.LANDING).select("fecha", "pasajeros", F.col("aeropuerto").alias("arribo"))
+    return R.union_by_name(takeoffs, landings)
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,12 @@ SORT_ROWS_SQL = MOVEMENTS_WITH + "SELECT * FROM curated ORDER BY fecha DESC"
 
 UNION_ALL_SQL = MOVEMENTS_WITH + f"SELECT fecha, {TEXT_COLUMNS}, pasajeros FROM flights"
 
+UNION_BY_NAME_SQL = MOVEMENTS_WITH + """
+SELECT fecha, aeropuerto AS salida, pasajeros, NULL AS arribo FROM curated WHERE tipo_de_movimiento = 'Despegue'
+UNION ALL
+SELECT fecha, NULL, pasajeros, aeropuerto FROM curated WHERE tipo_de_movimiento = 'Aterrizaje'
+"""
+
 PARSE_DATE_SQL = f"SELECT fecha, {dmy_date('fecha')} AS fecha_date FROM flight_movements"
 
 YEAR_TO_DATE_SQL = RENTALS_WITH + """
