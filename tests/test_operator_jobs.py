@@ -30,6 +30,7 @@ CASES = {
     "count_by_keys": (J.count_by_keys, S.COUNT_BY_KEYS_SQL),
     "count_by_expr": (J.count_by_expr, S.COUNT_BY_EXPR_SQL),
     "sort_rows": (J.sort_rows, S.SORT_ROWS_SQL),
+    "union_by_name": (J.union_by_name, S.UNION_BY_NAME_SQL),
     "union_all": (J.union_all, S.UNION_ALL_SQL),
     "parse_date": (J.parse_date, S.PARSE_DATE_SQL),
     "year_to_date": (J.year_to_date_job, S.YEAR_TO_DATE_SQL),

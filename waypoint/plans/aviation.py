@@ -242,13 +242,14 @@ def flight_board(
     airports: DataFrame,
     start: DateLike = BOARD_START,
     end: DateLike = BOARD_END,
-    airport_key: str = "iata",
+    airport_key: str = "aeropuerto",
     city_col: str = "denominacion",
 ) -> DataFrame:
     """Board whose direction follows the movement type.
 
     A take-off departs from ``aeropuerto`` to ``origen_destino``; a landing departs from
-    ``origen_destino`` to ``aeropuerto``; other types vanish. One scan, with ``when``
+    ``origen_destino`` to ``aeropuerto``; other types vanish. Codes are looked up as the registry's
+    local codes, which small fields have, too. One scan, with ``when``
     swapping the two codes, instead of a union of two filtered scans.
     """
     tipo = F.col("tipo_de_movimiento")
@@ -317,7 +318,7 @@ def top_aircraft_by_province(
     start: DateLike = LOAD_START,
     end: DateLike = LOAD_END,
     k: int = 10,
-    airport_key: str = "iata",
+    airport_key: str = "aeropuerto",
 ) -> DataFrame:
     """The ``k`` aircraft types with most take-offs from airports in the given provinces.
 

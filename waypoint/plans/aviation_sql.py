@@ -137,7 +137,7 @@ FLIGHT_BOARD_SQL = MOVEMENTS_WITH + """
 )
 SELECT l.fecha, l.hora, l.dep AS codigo_aeropuerto_salida, d.denominacion AS ciudad_salida,
        l.arr AS codigo_aeropuerto_arribo, a.denominacion AS ciudad_arribo, l.pasajeros
-FROM legs l JOIN airports d ON l.dep = d.iata JOIN airports a ON l.arr = a.iata
+FROM legs l JOIN airports d ON l.dep = d.aeropuerto JOIN airports a ON l.arr = a.aeropuerto
 ORDER BY l.fecha DESC
 """
 
@@ -160,7 +160,7 @@ FROM curated c
 WHERE tipo_de_movimiento = 'Despegue' AND aeronave IS NOT NULL
   AND EXISTS (
       SELECT 1 FROM airports a
-      WHERE a.iata = c.aeropuerto
+      WHERE a.aeropuerto = c.aeropuerto
         AND {fold('a.provincia')} IN ('buenos aires', 'ciudad autonoma de buenos aires')
   )
 GROUP BY aeronave ORDER BY cantidad_vuelos DESC, aeronave LIMIT 10
