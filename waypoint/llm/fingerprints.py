@@ -86,11 +86,15 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
         bounds = sorted({*cuts["cuts"], cuts["top"]})
     last = len(bounds) - 1
     known = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    table = F.lit(bounds).cast("array<bigint>")
+    # As one text, the bounds are a single constant of the plan.
+    table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+
+    def step(at: Column, size: Column) -> Column:
+        return at + F.when((at + size <= last) & (F.element_at(table, F.least(at + size, F.lit(last + 1))) < known), size).otherwise(0)
+
     # Binary search for the first bound that is not below the id.
-    own = F.lit(0)
-    for step in (1 << k for k in reversed(range(last.bit_length()))):
-        own = own + F.when((own + step <= last) & (F.element_at(table, F.least(own + step, F.lit(last + 1))) < known), step).otherwise(0)
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(1, last.bit_length())))])
+    own = F.aggregate(steps, F.lit(0), step)
     rows = rows.withColumn("own", own.cast("int"))
     closing = F.element_at(table, F.col("own") + 1) == known
     after = F.when(F.col("own") == last, 0).otherwise(F.col("own") + 1)
