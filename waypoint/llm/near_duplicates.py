@@ -85,10 +85,18 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_in_block(ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: list[np.ndarray], percent: int, every: bool) -> list[tuple[int, int]]:
     """Links worth confirming among the members of a block that lie in different parts.
 
-    every=False: links that join similar members into trees, the most similar first.
+    every=False: links that join similar members into trees, the most similar first. A member that
+    is similar to an earlier one is not compared with all others itself, so a large group of near
+    copies takes a few comparisons; links that this misses are found with every=True.
     every=True: all pairs that may be similar enough and are not decided by complete sketches,
     and trees over those that are.
     """
+    names, part, members = np.unique(parts, return_inverse=True, return_counts=True)
+    if len(names) < 2:
+        return []
+    # Of two members in different parts, one at least lies outside the largest part.
+    largest = part == members.argmax()
+    looking = ~largest if every else np.ones(len(ids), bool)
     flat = np.concatenate(sketches)
     member = np.repeat(np.arange(len(ids)), [len(x) for x in sketches])
     order = np.argsort(flat, kind="stable")
@@ -103,6 +111,8 @@ def similar_in_block(ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sket
     share = percent / 100
     found = []
     for i in range(len(ids)):
+        if not looking[i]:
+            continue
         b, e = begin[starts[i] : starts[i + 1]], end[starts[i] : starts[i + 1]]
         several = e - b > 1
         b, e = b[several], e[several]
@@ -110,7 +120,8 @@ def similar_in_block(ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sket
             continue
         at = np.arange((e - b).sum()) - np.repeat(np.cumsum(e - b) - (e - b), e - b) + np.repeat(b, e - b)
         common = np.bincount(owners[at], minlength=len(ids))
-        common[: i + 1] = 0
+        if every:
+            common[: i + 1][~largest[: i + 1]] = 0
         other = np.flatnonzero((common > 0) & (parts != parts[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
         if not len(other):
             continue
@@ -121,7 +132,9 @@ def similar_in_block(ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sket
         sure = edge == limit
         slack = np.where(sure, 0, DEVIATIONS * np.sqrt(share * (1 - share) * union)) if every else 0
         good = 100 * (common[other] + slack) >= percent * union
-        found += zip((-common[other] / union)[good].tolist(), [i] * int(good.sum()), other[good].tolist(), sure[good].tolist())
+        if not every:
+            looking[other[good]] = False
+        found += zip((-common[other] / union)[good].tolist(), np.minimum(i, other[good]).tolist(), np.maximum(i, other[good]).tolist(), sure[good].tolist())
     found.sort()
     parent = {p: p for p in parts.tolist()}
 
