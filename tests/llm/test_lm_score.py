@@ -46,5 +46,28 @@ def test_classes_add_up():
     assert np.exp(lm_score.class_scores(weights, np.arange(500))).sum(1) == pytest.approx(np.ones(500))
 
 
+def test_order_of_words_counts(spark):
+    """Words with the same last letter, each of which has one successor: only the words themselves tell what comes next."""
+    rng = random.Random(7)
+    ring = ["".join(rng.choices("abcdef", k=5)) + "x" for _ in range(60)]
+    starts = [rng.randrange(60) for _ in range(400)]
+    rows = [(i, " ".join(ring[(s + k) % 60] for k in range(30))) for i, s in enumerate(starts)]
+    rows += [(1000 + i, " ".join(rng.sample(text.split(), 30))) for i, text in rows[:100]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    out = lm_score.score_texts(docs, F.col("doc_id").between(100, 999)).toPandas().set_index("doc_id")
+    ordered, mixed = out[out.index < 100], out[out.index >= 1000]
+    assert ordered.score.sum() > ordered.base_score.sum() + 0.5 * ordered.n_tokens.sum()
+    assert ordered.score.sum() > mixed.score.sum() + 0.5 * ordered.n_tokens.sum()
+
+
+def test_leaves_add_up():
+    rng = np.random.default_rng(2)
+    leaves = rng.integers(1, 50, 256).astype(float)
+    first = lm_score._log_odds(rng.random((4, lm_score.CLASSES)) + 0.1)
+    tree = lm_score.WordTree(first, lm_score._log_odds(leaves), leaves, rng.normal(size=1 << lm_score.CELL_BITS).astype(np.float32))
+    before = [np.full(256, x, np.uint64) for x in (5, 6, 7)]
+    assert np.exp(tree.scores(np.arange(256), np.full(256, 3), before)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_empty_table(spark):
     assert lm_score.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0

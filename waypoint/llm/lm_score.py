@@ -1,10 +1,17 @@
 """Log-probability of documents under a hashed maximum-entropy language model.
 
-The next token is predicted in two steps. Its class (by the word's last letter) comes from a softmax over
-hashed features of the three classes before it: single classes, n-grams and skips. The word within its class comes from
-word counts. Corpus counts are gathered once: how often each word occurs, and which class follows
-which three. The feature weights are trained on the second table: its partitions work out gradients, the driver
-adds up one small matrix from each and takes the step.
+The next token is predicted step by step down a binary tree: first its class (by the word's last letter), then ever smaller
+groups of the words in that class, told apart by their hashes. Each turn is a logistic model with three parts:
+
+* what is expected without the words before: for the class, a softmax over hashed features of the three classes before (single
+  classes, n-grams and skips); below it, the counts of the words on either side;
+* hashed features of the words before: the last word, the last two together, and the one before the last alone.
+
+A class has about as many leaves as the largest one has words, up to a limit; words that share a leaf are told apart by their
+counts. All counts come from all learning documents: how often each word occurs, which class follows which three,
+and which way the tree went after each word feature against what was expected. The weights of the classes are trained by gradient steps on the
+second table: its partitions work out gradients, the driver adds up one small matrix from each and takes the step.
+The weights of the words are scaled once by the third.
 
 Word counts grow with the corpus. The most frequent words, a fixed number, are sent to all tasks; the
 others are counted by a join.
@@ -13,8 +20,10 @@ others are counted by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +38,16 @@ FEATURES = 1 << 12
 FREQUENT = 1 << 18
 STEPS = 10
 GRADIENT_TASKS = 6
+CLASS_BITS = 5
+#: Levels of the tree below the classes, at most.
+WORD_BITS = 11
+#: Hashed weights of word features, as a power of two, and the parts in which their counts are added up.
+CELL_BITS = 22
+CELL_PARTS = 64
+#: Three features add up at each turn, so each takes part of the step that would fit it alone.
+WORD_STEP = 0.4
+#: Tokens worked on at once, so that the arrays of a level stay in the processor's cache.
+BLOCK = 1 << 14
 _END = np.uint64(0x51ED270B)
 #: Class of a word by its last byte: one for each letter of a to z, the rest for all others.
 _CLASS = 27 + np.arange(256) % (CLASSES - 27)
@@ -73,6 +92,117 @@ def class_scores(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return sums - np.log(np.exp(sums).sum(1, keepdims=True))
 
 
+@dataclass
+class WordTree:
+    """The turns of the tree: `first` has the log-odds of those between classes by context, `later` of all others."""
+
+    first: np.ndarray
+    later: np.ndarray
+    #: Words of each leaf, each as often as it was seen and once more, and one for all never seen.
+    leaves: np.ndarray
+    #: Of the word features; None before training.
+    weights: np.ndarray | None = None
+
+    @property
+    def levels(self) -> int:
+        return len(self.leaves).bit_length() - 1
+
+    def leaf(self, hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        bits = self.levels - CLASS_BITS
+        return classes << bits | (hashes >> 20 & (1 << bits) - 1)
+
+    def turns(self, leaves: np.ndarray, contexts: np.ndarray, before: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+        """For each level: the side taken (0 or 1), the cells of the word features and the log-odds of side 1."""
+        for level in range(self.levels):
+            node = 1 << level | leaves >> self.levels - level
+            key = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            cells = [((f ^ key) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - CELL_BITS)).astype(np.int64) for f in before]
+            odds = self.first[contexts, node] if level < CLASS_BITS else self.later[node]
+            if self.weights is not None:
+                for cell in cells:
+                    odds = odds + self.weights[cell]
+            yield leaves >> self.levels - 1 - level & 1, cells, odds
+
+    def scores(self, leaves: np.ndarray, contexts: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
+        """Natural log-probability of each leaf after each context."""
+        total = np.zeros(len(leaves))
+        for side, _, odds in self.turns(leaves, contexts, before):
+            total -= np.logaddexp(0, np.where(side, -odds, odds))
+        return total
+
+
+def _log_odds(masses: np.ndarray) -> np.ndarray:
+    """Log-odds of side 1 at each node above the last axis; node 1 is the root, and 2n and 2n + 1 lie below n."""
+    odds = np.zeros_like(masses, np.float32)
+    while masses.shape[-1] > 1:
+        half = masses.shape[-1] // 2
+        odds[..., half : 2 * half] = np.log(masses[..., 1::2] / masses[..., ::2])
+        masses = masses[..., 1::2] + masses[..., ::2]
+    return odds
+
+
+def _words_before(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Features of the words before each token: the last, the last two, and the one before the last."""
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    last, middle = (np.where(place >= back, np.roll(hashes, back), 0).astype(np.uint64) for back in (1, 2))
+    return [words.mix(last + np.uint64(1)), words.mix(words.mix(last + np.uint64(2)) + middle), words.mix(middle + np.uint64(3))]
+
+
+def _blocks(tree: WordTree, hashes: np.ndarray, classes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """The leaf, context and word features of the tokens, a BLOCK at a time."""
+    leaves, contexts, before = tree.leaf(hashes, classes), _contexts(classes, bounds), _words_before(hashes, bounds)
+    for start in range(0, len(hashes), BLOCK):
+        part = slice(start, start + BLOCK)
+        yield leaves[part], contexts[part], [f[part] for f in before]
+
+
+def plant_tree(counts: DataFrame, class_weights: np.ndarray, largest: int) -> WordTree:
+    """A tree over the words of `counts` (word, class, n), without weights for word features; the largest class has `largest` words."""
+    bits = min(WORD_BITS, largest.bit_length() - 1)
+    tree = WordTree(np.empty(0), np.empty(0), np.ones(CLASSES << bits))
+    leaf = F.shiftleft("class", bits).bitwiseOR(F.shiftright("word", 20).bitwiseAND((1 << bits) - 1)).alias("leaf")
+    masses = counts.groupBy(leaf).agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
+    tree.leaves[masses["leaf"].to_numpy(np.int64)] += masses["n"].to_numpy(np.int64)
+    tree.later = _log_odds(tree.leaves)
+    tree.first = _log_odds(np.exp(class_scores(class_weights, np.arange(CLASSES**3))))
+    return tree
+
+
+def train_words(learning: DataFrame, tree: WordTree) -> np.ndarray:
+    """Weights of the word features, from how often each side was taken after them and how often the tree expects it."""
+    context = learning.sparkSession.sparkContext
+    shared = context.broadcast(tree)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = shared.value
+        seen, expected = np.zeros(2 << CELL_BITS, np.float32), np.zeros(1 << CELL_BITS, np.float32)
+        for batch in batches:
+            for tokens in _tokens(batch.column(0)):
+                for block in _blocks(now, *tokens):
+                    for side, cells, odds in now.turns(*block):
+                        chance = (1 / (1 + np.exp(-odds))).astype(np.float32)
+                        for cell in cells:
+                            np.add.at(seen, cell * 2 + side, np.float32(1))
+                            np.add.at(expected, cell, chance)
+        for part, (s, e) in enumerate(zip(np.split(seen, CELL_PARTS), np.split(expected, CELL_PARTS))):
+            if s.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([s.tobytes()]), pa.array([e.tobytes()])], names=["part", "seen", "expected"])
+
+    def scale(group: pd.DataFrame) -> pd.DataFrame:
+        seen, expected = (sum(np.frombuffer(x, np.float32).astype(float) for x in group[c]) for c in ("seen", "expected"))
+        left, right = seen[::2], seen[1::2]
+        ratio = (right + 0.5) / (expected + 0.5) / (left + 0.5) * (np.maximum(left + right - expected, 0) + 0.5)
+        return pd.DataFrame({"part": group["part"][:1], "weights": [(WORD_STEP * np.log(ratio)).astype(np.float32).tobytes()]})
+
+    # Each task returns one table of fixed size, so there are as many as can run at once.
+    tables = learning.coalesce(context.defaultParallelism).mapInArrow(count, "part long, seen binary, expected binary")
+    weights = np.zeros((CELL_PARTS, (1 << CELL_BITS) // CELL_PARTS), np.float32)
+    for row in tables.groupBy("part").applyInPandas(scale, "part long, weights binary").toLocalIterator():
+        weights[row["part"]] = np.frombuffer(row["weights"], np.float32)
+    shared.unpersist()
+    return weights.ravel()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for hashes, classes, _ in _tokens(batch.column(0)):
@@ -122,8 +252,8 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
 
     The result has the columns of `docs` but the text, and instead of any of the same name: n_tokens (words and one end), n_known (tokens seen in learning),
     train_tokens (all tokens learned from), base_score (log10 probability by word counts alone, each plus
-    one) and score (log10 probability by the model). NULL texts count as empty: their end is their only token. In each class,
-    as in the base, a word never seen has the weight of one more token.
+    one) and score (log10 probability by the model). NULL texts count as empty: their end is their only token. In each leaf
+    of the tree, as in the base, a word never seen has the weight of one more token.
     """
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     store = IterationStore(docs.sparkSession, "lm-score")
@@ -137,18 +267,17 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
 
     by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     tokens, distinct = int(by_class["n"].sum()), int(by_class["words"].sum())
-    sizes = np.ones(CLASSES)
-    sizes[by_class["class"]] += by_class["n"] + by_class["words"]
-    table = (class_scores(weights, np.arange(CLASSES**3)) / np.log(10) - np.log10(sizes)).astype(np.float32)
+    tree = plant_tree(counts, weights, max([1, *by_class["words"].tolist()]))
+    tree.weights = train_words(learning, tree)
 
     often = counts.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT).toPandas()
     fitting = often[often["count"].cumsum() <= FREQUENT]
     least = int(fitting["n"].min()) if len(fitting) else np.iinfo(np.int64).max
     frequent = counts.filter(F.col("n") >= least).select("word", "n").toPandas().sort_values("word")
-    shared = docs.sparkSession.sparkContext.broadcast((table, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
+    shared = docs.sparkSession.sparkContext.broadcast((tree, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known, often = shared.value
+        tree, known, often = shared.value
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
@@ -157,7 +286,8 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
                     at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
                     hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
                     logs = np.where(hit, np.log10(often[at] + 1.0), 0) if len(known) else np.zeros(len(hashes))
-                    sums = np.add.reduceat(np.stack([logs, hit, table[_contexts(classes, bounds), classes]], 1), bounds[:-1])
+                    turns = np.concatenate([tree.scores(*block) - np.log(tree.leaves[block[0]]) for block in _blocks(tree, hashes, classes, bounds)])
+                    sums = np.add.reduceat(np.stack([logs, hit, turns / np.log(10)], 1), bounds[:-1])
                     rest = np.concatenate([[0], np.cumsum(~hit)])[bounds]
                     columns[0].append(np.diff(bounds))
                     for k in range(3):
@@ -166,11 +296,11 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
                 flat = [np.concatenate([*c, np.empty(0)]) for c in columns[:4]]
                 lists = pa.array(columns[4], pa.list_(pa.int64()))
                 arrays = [pa.array(flat[0].astype(np.int64)), pa.array(flat[1]), pa.array(flat[2].astype(np.int64)), pa.array(flat[3]), lists]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["row", "n_tokens", "logs", "hits", "classes", "rare"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["row", "n_tokens", "logs", "hits", "turns", "rare"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*kept).alias("row"), docs[text_col].alias("text"))
-    schema = rows.select("row").schema.add("n_tokens", "long").add("logs", "double").add("hits", "long").add("classes", "double").add("rare", ArrayType(LongType()))
+    schema = rows.select("row").schema.add("n_tokens", "long").add("logs", "double").add("hits", "long").add("turns", "double").add("rare", ArrayType(LongType()))
     scored = store.save(rows.mapInArrow(score, schema).withColumn("at", F.monotonically_increasing_id()))
     rare = scored.select("at", F.explode("rare").alias("word")).groupBy("at", "word").count()
     found = rare.join(counts.filter(F.col("n") < least), "word").groupBy("at").agg(
@@ -183,7 +313,7 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
         (F.col("hits") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (logs + F.col("classes")).alias("score"),
+        (logs + F.col("turns")).alias("score"),
     )
     store.release(contexts)
     return result
