@@ -25,3 +25,11 @@ def test_leaks(spark):
     assert found.keys() == {(1, 10), (2, 10), (4, 11)}
     assert found[1, 10] == (1.0, False) and found[2, 10] == (1.0, True) and found[4, 11] == (1.0, False)
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_capitals(spark):
+    """After a comma or a number, a word in capitals looks like a name."""
+    item = "in a small town, the old baker, his wife, their son, and 12 of the guests, sold bread; who of them, if any, ate cake"
+    docs = spark.createDataFrame([(1, f"Before it. {item.upper()}. After it."), (2, item)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 5, 1.0, False), (2, 5, 1.0, False)]

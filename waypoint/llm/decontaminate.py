@@ -3,8 +3,9 @@
 Texts become templates: numbers, names and units turn into placeholders of their kind. Each document is first cut into
 chunks of half a WINDOW of template words; every window it shares with the benchmark holds such a chunk whole, so only documents with a
 known chunk go on. Their windows at all places are hashed and joined with those of the benchmark. Where windows match, each value of the benchmark's text must
-stand for one value in the document throughout; a chance match of a common phrase pattern does not hold that. All
-work is done by built-in functions.
+stand for one value in the document throughout; a chance match of a common phrase pattern does not hold that.
+
+Chunks and windows are also compared word for word in lower case. This finds copies in capitals, whose words look like names. All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -43,30 +44,46 @@ def _template(word: Column) -> Column:
     """The word in lower case, or a placeholder for a number, name or unit."""
     second = F.substring(word, 2, 1)
     kind = F.when(F.substring(word, 1, 1) != _MARK, "0").when(second != F.lower(second), "1").otherwise("2")
-    return F.when(_is_slot(word), kind).otherwise(F.lower(word))
+    # With the mark, a placeholder differs from every plain word.
+    return F.when(_is_slot(word), F.concat(F.lit(_MARK), kind)).otherwise(F.lower(word))
+
+
+def _plain(word: Column) -> Column:
+    """The word in lower case, whatever it is."""
+    return F.lower(F.ltrim(word, F.lit(_MARK)))
+
+
+def _runs(words: str, size: int, step: int = 1) -> Column:
+    """Hashes of `size` words in a row, from every `step`-th place; there must be so many words."""
+    return F.transform(F.sequence(F.lit(1), F.size(words) - size + 1, F.lit(step)), lambda i: F.xxhash64(F.slice(words, i, size)))
 
 
 def template_chunks(rows: DataFrame, text: str, step: int, *keys: str) -> DataFrame:
-    """Hashes of half a WINDOW of template words, at every `step`-th place: the keys and chunk."""
+    """Hashes of half a WINDOW of words, as templates and plain, at every `step`-th place: the keys and chunk."""
     size = WINDOW // 2
-    words = rows.select(*keys, F.transform(_words(F.coalesce(text, F.lit(""))), _template).alias("template"))
-    starts = F.sequence(F.lit(1), F.size("template") - size + 1, F.lit(step))
+    words = rows.select(*keys, _words(F.coalesce(text, F.lit(""))).alias("words"))
+    words = words.select(*keys, F.transform("words", _template).alias("template"), F.transform("words", _plain).alias("plain"))
+    hashes = [_runs(form, size, step) for form in ("template", "plain")]
     # A filter on the size would have the words worked out twice.
-    chunks = F.when(F.size("template") >= WINDOW, F.transform(starts, lambda i: F.xxhash64(F.slice("template", i, size))))
-    return words.select(*keys, F.explode(chunks).alias("chunk"))
+    return words.select(*keys, F.explode(F.when(F.size("template") >= WINDOW, F.array_union(*hashes))).alias("chunk"))
 
 
 def template_windows(rows: DataFrame, text: str, *keys: str) -> DataFrame:
-    """Each window of a text: the keys, place, hash of its template and slots (the values in it, or NULL)."""
+    """Each window of a text: the keys, place, hash of its template, slots (the values in it, or NULL) and exact.
+
+    A window with values comes a second time with exact=true and the hash of its plain words.
+    """
     words = rows.select(*keys, _words(F.coalesce(text, F.lit(""))).alias("words"))
-    words = words.withColumn("filled", F.exists("words", _is_slot)).withColumn("template", F.transform("words", _template))
+    words = words.withColumns({"filled": F.exists("words", _is_slot), "template": F.transform("words", _template), "plain": F.transform("words", _plain)})
 
-    def window(i: Column) -> Column:
-        slots = F.filter(F.slice("words", i, WINDOW), _is_slot)
-        return F.struct(i.alias("place"), F.xxhash64(F.slice("template", i, WINDOW)).alias("hash"), F.when(F.col("filled"), slots).alias("slots"))
+    def window(i: Column, form: str, exact: bool) -> Column:
+        slots = F.transform(F.filter(F.slice("words", i, WINDOW), _is_slot), F.lower)
+        return F.struct(i.alias("place"), F.xxhash64(F.slice(form, i, WINDOW)).alias("hash"), F.when(F.col("filled"), slots).alias("slots"), F.lit(exact).alias("exact"))
 
     places = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - WINDOW + 1))
-    return words.select(*keys, F.inline(F.transform(places, window)))
+    valued = F.when(F.col("filled"), F.filter(places, lambda i: F.exists(F.slice("words", i, WINDOW), _is_slot)))
+    plain = F.coalesce(F.transform(valued, lambda i: window(i, "plain", True)), F.array())
+    return words.select(*keys, F.inline(F.concat(F.transform(places, lambda i: window(i, "template", False)), plain)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -76,9 +93,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     common to tell a leak and are never reported, nor are windows with more slots than words. Rows of one id count as one document, and so do items. Rows without an id or text are skipped.
     """
     items = benchmark.select(benchmark[item_col].alias("item_id"), benchmark[item_text_col].alias("item_text")).dropna()
-    known = template_windows(items, "item_text", "item_id").select("item_id", F.col("place").alias("at"), "hash", F.col("slots").alias("asked"))
-    known = known.filter(F.coalesce(F.size("asked"), F.lit(0)) <= WINDOW // 2)
-    totals = known.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
+    known = template_windows(items, "item_text", "item_id").select("item_id", F.col("place").alias("at"), "hash", F.col("slots").alias("asked"), "exact")
+    values = F.coalesce(F.size("asked"), F.lit(0))
+    # A place where other values may stand as well.
+    known = known.withColumn("open_at", F.when(values <= WINDOW // 2, F.col("at"))).filter(F.col("open_at").isNotNull()).drop("exact")
+    totals = known.groupBy("item_id").agg(F.countDistinct("at").alias("windows"), F.countDistinct("open_at").alias("open_windows"))
     few = known.count() <= BROADCAST_WINDOWS
     if few:
         known, totals = F.broadcast(known), F.broadcast(totals)
@@ -87,19 +106,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     chunks = F.broadcast(chunks) if few else chunks
     # Half the windows of an item hold two chunks or more, unless it has six windows at most.
     met = template_chunks(source, "doc_text", WINDOW // 2, "doc_id").join(chunks, "chunk").groupBy("doc_id", "item_id").agg(
-        F.size(F.collect_set("chunk")).alias("chunks"), F.first("windows").alias("windows")
+        F.size(F.collect_set("chunk")).alias("chunks"), F.first("open_windows").alias("windows")
     )
     likely = met.filter("chunks > 1 or windows <= 6").select("doc_id").distinct()
     hits = template_windows(source.join(likely, "doc_id", "left_semi"), "doc_text", "doc_id").join(known, "hash")
+    # Plain words that match hold the same values, even where capitals hide which words are names.
+    hits = hits.withColumn("slots", F.when(F.col("exact") | (F.coalesce(F.size("slots"), F.lit(0)) < 1), F.col("asked")).otherwise(F.col("slots")))
     pairs = F.when(F.size("asked") > 0, F.arrays_zip(F.col("asked"), F.col("slots")))
     # One shift for each stretch of a document that follows the item word by word.
     stretches = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.collect_set("at").alias("found"), F.collect_set("open_at").alias("open_found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
     asked = F.array_distinct(F.transform("pairs", lambda p: p["asked"]))
     steady = stretches.filter(F.size(asked) == F.size("pairs"))
+    distinct = lambda name: F.size(F.array_distinct(F.flatten(F.collect_list(name))))
     whole = steady.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"), F.max(F.exists("pairs", lambda p: p["asked"] != p["slots"])).alias("altered")
+        distinct("found").alias("n"), distinct("open_found").alias("open_n"), F.max(F.exists("pairs", lambda p: p["asked"] != p["slots"])).alias("altered")
     )
-    share = F.col("n") / F.col("windows")
+    share = F.greatest(F.col("n") / F.col("windows"), F.when(F.col("open_windows") > 0, F.col("open_n") / F.col("open_windows")))
     return whole.join(totals, "item_id").filter(share >= SHARE).select("doc_id", "item_id", share.alias("share"), "altered")
