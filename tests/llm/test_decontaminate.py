@@ -33,3 +33,12 @@ def test_capitals(spark):
     docs = spark.createDataFrame([(1, f"Before it. {item.upper()}. After it."), (2, item)], "doc_id long, text string")
     found = find_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
     assert sorted(map(tuple, found)) == [(1, 5, 1.0, False), (2, 5, 1.0, False)]
+
+
+def test_items_of_values(spark):
+    """Questions made mostly of numbers are found with the same numbers only."""
+    items = [(1, "Add 12, 15, 18, 21, 24 and 30."), (2, "What is 17 * 23?"), (3, "What is it?")]
+    texts = ["Now: add 12, 15, 18, 21, 24 and 30. Done", "Add 13, 16, 19, 22, 25 and 31.", "So what is 17 * 23? What is it?", "What is 18 * 23?", "what is 17 * 23", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1.0, False), (2, 2, 1.0, False), (4, 2, 1.0, False)]

@@ -5,7 +5,8 @@ chunks of half a WINDOW of template words; every window it shares with the bench
 known chunk go on. Their windows at all places are hashed and joined with those of the benchmark. Where windows match, each value of the benchmark's text must
 stand for one value in the document throughout; a chance match of a common phrase pattern does not hold that.
 
-Chunks and windows are also compared word for word in lower case. This finds copies in capitals, whose words look like names. All work is done by built-in functions.
+Chunks and windows are also compared word for word in lower case. This finds copies in capitals, whose words look like names, and
+questions made mostly of values, whose templates fit too much else. All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -86,17 +87,31 @@ def template_windows(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     return words.select(*keys, F.inline(F.concat(F.transform(places, lambda i: window(i, "template", False)), plain)))
 
 
+def short_copies(source: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Word-for-word copies of items shorter than a WINDOW that hold both values and words: doc_id and item_id; None without such items."""
+    words = items.select("item_id", _words(F.col("item_text")).alias("words")).filter(F.size("words").between(WINDOW // 2, WINDOW - 1))
+    words = words.filter(F.exists("words", _is_slot) & F.exists("words", lambda w: ~_is_slot(w)))
+    short = words.select("item_id", F.size("words").alias("size"), F.xxhash64(F.transform("words", _plain)).alias("hash"))
+    sizes = [r["size"] for r in short.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    texts = source.select("doc_id", F.transform(_words(F.coalesce("doc_text", F.lit(""))), _plain).alias("plain"))
+    runs = [F.when(F.size("plain") >= n, _runs("plain", n)).otherwise(F.array().cast("array<bigint>")) for n in sizes]
+    return texts.select("doc_id", F.explode(F.array_distinct(F.concat(*runs))).alias("hash")).join(short, "hash").select("doc_id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, share (of the item's windows) and altered.
 
-    `altered` says that a number, name or unit differs from the benchmark's. Items of fewer than WINDOW words are too
-    common to tell a leak and are never reported, nor are windows with more slots than words. Rows of one id count as one document, and so do items. Rows without an id or text are skipped.
+    `altered` says that a number, name or unit differs from the benchmark's. Windows with more slots than words count only where
+    the values are the same, and so do items of three to five words. Shorter items, items of three to five words without a value and windows
+    of values alone are too common to tell a leak. Rows of one id count as one document, and so do items. Rows without an id or text are skipped.
     """
     items = benchmark.select(benchmark[item_col].alias("item_id"), benchmark[item_text_col].alias("item_text")).dropna()
     known = template_windows(items, "item_text", "item_id").select("item_id", F.col("place").alias("at"), "hash", F.col("slots").alias("asked"), "exact")
     values = F.coalesce(F.size("asked"), F.lit(0))
     # A place where other values may stand as well.
-    known = known.withColumn("open_at", F.when(values <= WINDOW // 2, F.col("at"))).filter(F.col("open_at").isNotNull()).drop("exact")
+    known = known.withColumn("open_at", F.when(values <= WINDOW // 2, F.col("at"))).filter((values < WINDOW) & (F.col("exact") | F.col("open_at").isNotNull())).drop("exact")
     totals = known.groupBy("item_id").agg(F.countDistinct("at").alias("windows"), F.countDistinct("open_at").alias("open_windows"))
     few = known.count() <= BROADCAST_WINDOWS
     if few:
@@ -124,4 +139,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         distinct("found").alias("n"), distinct("open_found").alias("open_n"), F.max(F.exists("pairs", lambda p: p["asked"] != p["slots"])).alias("altered")
     )
     share = F.greatest(F.col("n") / F.col("windows"), F.when(F.col("open_windows") > 0, F.col("open_n") / F.col("open_windows")))
-    return whole.join(totals, "item_id").filter(share >= SHARE).select("doc_id", "item_id", share.alias("share"), "altered")
+    found = whole.join(totals, "item_id").filter(share >= SHARE).select("doc_id", "item_id", share.alias("share"), "altered")
+    short = short_copies(source, items)
+    return found if short is None else found.union(short.select("doc_id", "item_id", F.lit(1.0), F.lit(False)))
