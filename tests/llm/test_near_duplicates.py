@@ -54,6 +54,10 @@ def made_up(seed):
             copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
         texts.append(" ".join(copy))
         texts.append(" ".join(write(25) + passage + write(25)))
+    # Just similar enough: the shorter text is listed whole, the longer one in part.
+    for words, more in [(65, 20), (67, 21), (68, 21)] * 12:
+        text = ["".join(rng.choices("ijklmnop", k=6)) for _ in range(words + more)]
+        texts += [" ".join(text[:words]), " ".join(text)]
     rng.shuffle(texts)
     return [(1000 - 3 * i, text) for i, text in enumerate(texts)]
 

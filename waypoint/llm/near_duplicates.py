@@ -240,8 +240,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     often = postings.groupBy("value").agg(F.count(F.lit(1)).alias("found")).filter("found > 1")
     shared = postings.join(often, "value")
     own = F.least("n_shingles", F.lit(LISTED))
-    # Sets of up to LISTED shingles are known whole, so their least overlap is exact.
-    needed = F.when(F.col("n_shingles") <= LISTED, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(F.lit(SHARED))
+    # Where a set and the largest set similar to it are both listed whole, their least overlap is exact.
+    needed = F.when(100 * F.col("n_shingles") <= LISTED * percent, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(F.lit(SHARED))
     by_id = Window.partitionBy("id")
     rank = F.row_number().over(by_id.orderBy("found", "value")) + own - F.count(F.lit(1)).over(by_id)
     listed = store.save(shared.withColumn("rank", rank).filter(F.col("rank") <= own - needed + 1).select("value", "id", "n_shingles"))
