@@ -14,6 +14,7 @@ from waypoint.llm.decontaminate import find_leaks
 from waypoint.llm.fingerprints import compare_with_next
 from waypoint.llm.language_id import fit_language_model, predict_languages
 from waypoint.llm.lm_score import score_texts
+from waypoint.llm.manifest import add_proofs, fold_proof, record_digest, siblings
 from waypoint.llm.mixing import mix_sources
 from waypoint.llm.near_duplicates import near_duplicate_groups
 from waypoint.llm.pseudonyms import pseudonymise
@@ -90,3 +91,17 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document, of an edited version of it, and how alike it is to that and to the next document."""
     return compare_with_next(documents(spark, data_dir))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in the manifest of all, and whether a delivered copy still matches it.
+
+    To show what the manifest detects, every second document is delivered without its line breaks.
+    """
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = documents(spark, data_dir).select(*names)
+    delivered = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", record_digest(*names).alias("leaf"), delivered.alias("text"), "lang", "n_chars")
+    found = add_proofs(leaves.select("doc_id", "source", "leaf", record_digest(*names).alias("delivered_leaf")))
+    folded = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"), fold_proof(F.col("delivered_leaf"), F.col("proof")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
