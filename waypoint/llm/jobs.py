@@ -5,6 +5,7 @@ Each job takes (spark, data_dir) and covers all rows and whole texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from waypoint.llm.pseudonyms import pseudonymise
 from waypoint.llm.sharding import shard_documents
 from waypoint.llm.token_counts import count_tokens
 from waypoint.llm.toxicity import fit_chain, score_toxicity
+from waypoint.llm.vector_codes import encode_vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +107,15 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     found = add_proofs(leaves.select("doc_id", "source", "leaf", record_digest(*names).alias("delivered_leaf")))
     folded = found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"), fold_proof(F.col("delivered_leaf"), F.col("proof")).alias("folded_root"))
     return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-digit code for each embedding, what it loses, and what all embeddings of its label lose."""
+    coded, books = encode_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    error = F.aggregate("errors", F.lit(0).cast("long"), lambda total, e: total + e)
+    found = coded.select("vec_id", "label", code.alias("code"), error.alias("error"))
+    sums = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    joined = found.join(sums, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
