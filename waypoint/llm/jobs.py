@@ -19,6 +19,7 @@ from waypoint.llm.manifest import add_proofs, fold_proof, record_digest, sibling
 from waypoint.llm.mixing import mix_sources
 from waypoint.llm.near_duplicates import near_duplicate_groups
 from waypoint.llm.pseudonyms import pseudonymise
+from waypoint.llm.repeated_text import cut_repeats
 from waypoint.llm.sharding import shard_documents
 from waypoint.llm.token_counts import count_tokens
 from waypoint.llm.toxicity import fit_chain, score_toxicity
@@ -119,3 +120,11 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     joined = found.join(sums, F.col("label").eqNullSafe(F.col("of")))
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document also stands elsewhere, 400 bytes or more at a time, and a digest of the rest."""
+    cut = cut_repeats(documents(spark, data_dir).select("doc_id", F.octet_length("text").alias("n_bytes"), "text"), keep_first=False)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    n_bytes = F.coalesce("n_bytes", F.lit(0)).cast("long")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

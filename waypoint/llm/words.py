@@ -111,3 +111,17 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WO
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     return np.concatenate(found), np.concatenate(rows)
+
+
+class SpanHashes:
+    """Hashes of any spans of `data`; letters count as they stand. Spans of equal bytes have equal hashes wherever they start."""
+
+    _bytes = mix(np.arange(1, 257, dtype=np.uint64))
+
+    def __init__(self, data: np.ndarray):
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self._bytes[data] * _power_table(_BASE, len(data))[: len(data)], out=self._sums[1:])
+        self._shifts = _power_table(_INVERSE, len(data) + 1)
+
+    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._shifts[: len(self._sums)][start])
