@@ -183,21 +183,24 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True,
                 row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds[first : first + len(offsets)]))
                 for run, start, text in _suffixes(data, lo[mine] + offsets[row], hi[mine] + offsets[row], length):
                     start = start - offsets[row[run]]
-                    yield _first_copies(anchor[mine][run], text, ids[first + row[run]], start, start)
+                    # Half of the anchor's hash is enough beside that of the text, and takes less space.
+                    yield _first_copies(anchor[mine][run] & 0xFFFFFFFF, text, ids[first + row[run]], start, start)
 
     anchors = store.save(rows.select("at", "text").mapInArrow(find, _SUFFIXES))
     by_text = ["anchor", "text", "at", "lo"]
     ordered = anchors.filter("anchor is not null").repartitionByRange(*by_text).sortWithinPartitions(*by_text)
-    settled = store.save(ordered.mapInArrow(_settle, _SUFFIXES))
+    settled = store.save(ordered.mapInArrow(_settle, _SUFFIXES).union(anchors.filter("anchor is null")))
+    store.release(anchors)
     runs = settled.filter("anchor is not null").groupBy("at").agg(F.collect_list(F.struct("anchor", "lo", "hi")).alias("runs"))
     suffixes = store.save(rows.select("at", "text").join(runs, "at").select("at", "text", "runs").mapInArrow(compare, _SUFFIXES))
     in_order = Window.partitionBy("anchor", "text").orderBy("at", "lo")
-    neighbours = suffixes.filter("anchor is not null").withColumns({"later": F.lag("at").over(in_order).isNotNull(), "next": F.lead("at").over(in_order).isNotNull()})
+    neighbours = suffixes.filter("anchor is not null").select("anchor", "text", "at", "lo", "hi", "twice").withColumns({"later": F.lag("at").over(in_order).isNotNull(), "next": F.lead("at").over(in_order).isNotNull()})
     matches = neighbours.filter("later or next or twice").select("at", "lo", "hi", "later")
-    for table in (anchors, settled, suffixes):
+    for table in (settled, suffixes):
         matches = matches.union(table.filter("anchor is null").select("at", "lo", "hi", "later"))
-    if keep_first:
-        matches = matches.filter("later")
+    matches = store.save(matches.filter("later") if keep_first else matches)
+    store.release(settled)
+    store.release(suffixes)
     spans = matches.groupBy("at").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
