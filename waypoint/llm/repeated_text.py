@@ -18,6 +18,7 @@ fill a task. A suffix is sorted as the hashes of its anchor and of its first `le
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,6 +151,18 @@ def _suffixes(data: np.ndarray, lo: np.ndarray, hi: np.ndarray, length: int) ->
         yield run, start, hashes.of(start - left, start - left + length).astype(np.int64)
 
 
+def _in_buckets(store: IterationStore, rows: DataFrame, key: str) -> DataFrame:
+    """Write the rows once, dealt out by `key`: joins by it then move only the other side."""
+    spark = rows.sparkSession
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"buckets_{uuid.uuid4().hex}"
+    rows.repartition(count, key).write.bucketBy(count, key).option("path", f"{store.root}/{name}").saveAsTable(name)
+    stored = spark.table(name)
+    # The name is no longer needed; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, text_col: str = "text") -> DataFrame:
     """Cut out of each text all bytes covered by `length` bytes that also start anywhere else, in the same text or another.
 
@@ -164,7 +177,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True,
     docs = docs.drop(*({"removed", "kept"} - {text_col}))
     others = [c for c in docs.columns if c != text_col]
     row = F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(0)])
-    rows = store.save(docs.select(row.alias("row"), F.coalesce(text_col, F.lit("")).alias("text"), F.monotonically_increasing_id().alias("at")))
+    rows = _in_buckets(store, docs.select(row.alias("row"), F.coalesce(text_col, F.lit("")).alias("text"), F.monotonically_increasing_id().alias("at")), "at")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
