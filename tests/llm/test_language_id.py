@@ -23,8 +23,9 @@ def test_held_out_accuracy(spark):
     schema = "doc_id long, text string, lang string, score int"
     model = fit_language_model(spark.createDataFrame(made_up(600, 1), schema))
     assert model.languages == ["aa", "bb", "cc"]
-    tests = [r for r in made_up(300, 2) if r[2]] + [(1000, None, None, 1), (1001, "12 .. 3", None, 1), (1002, "", None, 1)]
-    out = predict_languages(spark.createDataFrame(tests, schema), model).toPandas()
+    tests = [r for r in made_up(300, 2) if r[2]]
+    tests[100:100] = [(1000, None, None, 1), (1001, "12 .. 3", None, 1), (1002, "", None, 1)]
+    out = predict_languages(spark.createDataFrame(tests, schema).coalesce(1), model).toPandas()
     known = out[out["lang"].notna()]
     assert (known["lang"] == known["lang_pred"]).mean() > 0.98
     assert out["score"].between(0, 1).all() and known["score"].mean() > 0.9
@@ -36,3 +37,12 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     out = predict_languages(docs, fit_language_model(docs)).first()
     assert (out["lang_pred"], out["score"]) == ("und", 0.0)
+
+
+def test_neighbours_do_not_matter(spark):
+    rows = [(i, text) for i, text in enumerate(["", "ka lo", None, "b", "1", "berung", "", "ção", "x"] * 20)]
+    model = fit_language_model(spark.createDataFrame(made_up(300, 3), "doc_id long, text string, lang string, score int"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(map(tuple, predict_languages(d, model).collect()), key=lambda r: r[0]) for d in (docs.coalesce(1), docs.repartition(60)))
+    assert one == many
+    assert {r[1] for r in one if r[2] == "und"} == {"", None, "1"}

@@ -26,6 +26,7 @@ BUCKETS = 1 << BUCKET_BITS
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
 SLICE_CHARS = 1 << 19
+#: Between two texts: one character belongs to the end of the first, one to the start of the second.
 _GAP = "\n\n"
 
 
@@ -46,7 +47,7 @@ def _ngrams(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.
         while end < len(texts) and (end == first or size + len(texts[end] or "") <= SLICE_CHARS):
             size += len(texts[end] or "") + len(_GAP)
             end += 1
-        codes = np.frombuffer(_GAP.join([*(t or "" for t in texts[first:end]), ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = np.frombuffer(("\n" + _GAP.join([*(t or "" for t in texts[first:end]), ""])).encode("utf-32-le", "surrogatepass"), np.uint32)
         letters = _letters()[codes]
         starts = np.cumsum([0, *(len(t or "") + len(_GAP) for t in texts[first:end])])
         pairs = letters[:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
