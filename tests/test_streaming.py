@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from tests.conftest import assert_same_rows
 from waypoint.plans.aviation import curate_flights, load_flights
 from waypoint.plans.traffic import daily_airport_movements, monthly_passengers_by_airline
@@ -66,6 +68,42 @@ def test_incremental_load_survives_restarts(spark, scratch):
     assert_same_rows(final.collect(), load_flights(all_rows(spark)).collect(), "restarted load")
 
 
+def test_two_loads_in_one_session(spark, scratch):
+    for part in (REPORTS[:1], REPORTS[1:]):
+        base = run_dir(scratch, "two")
+        land(spark, f"{base}/landing", part)
+        wh = Warehouse(spark, base, os.path.basename(base).replace("-", "_"))
+        loaded = reports.incremental_load(spark, f"{base}/landing", wh, f"{base}/checkpoint")
+        assert loaded.count() == sum(len(rows) for _, _, rows in part)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        reports.incremental_load(spark, f"{base}/landing", wh, f"{base}/new-checkpoint")
+    with pytest.raises(ValueError, match="not under"):
+        Warehouse(spark, f"{base}/elsewhere", wh.database).location("flights")
+
+
+def test_each_report_is_a_batch(spark, scratch):
+    base = run_dir(scratch, "batches")
+    land(spark, f"{base}/landing", REPORTS)
+    wh = Warehouse(spark, base, os.path.basename(base).replace("-", "_"))
+    query = reports.start_incremental_load(spark, f"{base}/landing", wh, f"{base}/checkpoint")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [len(rows) for _, _, rows in REPORTS]
+
+
+def test_shares_of_a_changed_month_are_renewed(spark, scratch):
+    base = run_dir(scratch, "shares")
+    landing = f"{base}/landing"
+    # Made-up reports of one month: the second changes one airline, and with it the shares of both.
+    first = ("a.csv", dt.datetime(2021, 2, 3, tzinfo=UTC), [movement("5/1/2021", pax="30"), movement("6/1/2021", pax="10", airline="Y"), movement("6/2/2021", pax="0"), movement("7/1/2021", airline=None)])
+    second = ("b.csv", dt.datetime(2021, 5, 3, tzinfo=UTC), [movement("9/1/2021", pax="40", airline="Y")])
+    shares = lambda: {(r.month.month, r.aerolinea_nombre): (r.total_pasajeros, r.share) for r in reports.airline_month_share_stream(spark, landing, f"{base}/store").collect()}
+    land(spark, landing, [first])
+    assert shares() == {(1, "X"): (30, 0.75), (1, "Y"): (10, 0.25), (2, "X"): (0, None)}
+    land(spark, landing, [second])
+    assert shares() == {(1, "X"): (30, 0.375), (1, "Y"): (50, 0.625), (2, "X"): (0, None)}
+    assert len(shares()) == 3
+
+
 def test_running_counts_include_late_reports(spark, scratch):
     base = run_dir(scratch, "daily")
     landing = f"{base}/landing"
@@ -94,3 +132,10 @@ def test_lateness_splits_on_time_and_late_rows(spark, scratch):
     assert out[dt.date(2021, 2, 7)] == (1, 0)
     assert out[dt.date(2021, 3, 9)] == (2, 0)
     assert dt.date(2021, 2, 8) not in out
+    closed = {n: sorted((r.fecha.isoformat(), r.movements, r.dropped_late) for r in spark.read.parquet(f"{base}/late/closed/batch_id={n}").collect()) for n in range(4)}
+    assert closed == {
+        0: [],
+        1: [("2021-01-05", 1, 0), ("2021-01-06", 1, 0)],
+        2: [("2021-01-05", 1, 1), ("2021-02-07", 1, 0)],
+        3: [("2021-01-05", 1, 2), ("2021-03-09", 2, 0)],
+    }

@@ -110,6 +110,16 @@ DAILY_MOVEMENTS_STREAM_SQL = DAILY_AIRPORT_MOVEMENTS_SQL
 
 AIRLINE_MONTH_STREAM_SQL = MONTHLY_PASSENGERS_BY_AIRLINE_SQL
 
+AIRLINE_MONTH_SHARE_STREAM_SQL = MOVEMENTS_WITH + """
+, totals AS (
+    SELECT CAST(date_trunc('month', fecha) AS DATE) AS month, aerolinea_nombre, CAST(sum(pasajeros) AS BIGINT) AS total_pasajeros
+    FROM curated WHERE aerolinea_nombre IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, aerolinea_nombre, total_pasajeros,
+       total_pasajeros / nullif(CAST(sum(total_pasajeros) OVER (PARTITION BY month) AS DOUBLE), 0) AS share
+FROM totals
+"""
+
 DAILY_MOVEMENTS_WITH_LATENESS_SQL = f"""
 WITH rows AS (
     SELECT {dmy_date('fecha')} AS fecha, received_at, clasificacion_de_vuelo FROM flight_movements

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _path_of(location: str) -> str:
+    """A location without its scheme and host, which the catalog may add."""
+    return "/" + urlsplit(location).path.lstrip("/")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A catalog database whose tables each live in a folder under ``<root>/<database>``."""
@@ -33,10 +39,17 @@ class Warehouse:
     database: str
 
     def location(self, table: str) -> str:
-        """The folder the table points at, or the one it gets when it is declared."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return stored_location(self.spark, self.qualified(table))
-        return f"{self.root.rstrip('/')}/{self.database}/{table}"
+        """The folder the table points at, or the one it gets when it is declared.
+
+        Fails when the catalog has a table of this name outside this warehouse's root.
+        """
+        own = f"{self.root.rstrip('/')}/{self.database}/{table}"
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            return own
+        stored = stored_location(self.spark, self.qualified(table))
+        if not _path_of(stored).startswith(_path_of(own)):
+            raise ValueError(f"table {self.qualified(table)} lies in {stored}, not under {self.root}")
+        return stored
 
     def qualified(self, table: str) -> str:
         return f"{_quote(self.database)}.{_quote(table)}"

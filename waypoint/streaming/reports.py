@@ -1,7 +1,7 @@
 """Structured Streaming over arriving movement reports.
 
-Reports land as files in a folder and the stream picks them up oldest first, as many at a time as there are. No
-result hangs on how the files fall into batches. Every query keeps its
+Reports land as files in a folder and the stream picks them up oldest first, a bounded number at a time. The last
+result doesn't hang on how the files fall into batches. Every query keeps its
 progress in a checkpoint folder: after a stop or a lost executor it resumes from the last
 committed batch, neither losing nor repeating a report.
 
@@ -14,9 +14,9 @@ compacted into a snapshot, so reading them never scans the whole history of batc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,16 +26,19 @@ from waypoint.schemas import FLIGHTS, RAW_MOVEMENTS
 from waypoint.sources.catalog import Warehouse
 
 BATCH_COLUMN = "batch_id"
+#: Report files that the running counts take in at once; the loads that follow arrivals one by one take one.
+FILES_PER_BATCH = 8
 
 
-def report_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+def report_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Raw movement rows of the report files landing in ``landing_dir``, oldest file first.
 
     Files are Parquet with the raw report columns; ``source_file`` may come from a
-    ``source_file=<name>`` folder.
+    ``source_file=<name>`` folder. Progress is kept after each batch of up to ``files_per_batch`` files.
     """
     return (
         spark.readStream.schema(RAW_MOVEMENTS)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .parquet(landing_dir)
@@ -57,9 +60,12 @@ def start_incremental_load(
     """Append each arriving report's loaded rows to ``table`` (flights load rules).
 
     Runs until the reports present now are loaded (``availableNow``); start it again
-    later to load reports that arrived meanwhile.
+    later with the same ``checkpoint`` to load reports that arrived meanwhile. A table that was loaded with another checkpoint is refused:
+    its folder already lists the first batches as done, so they would be left out.
     """
     warehouse.declare(table, FLIGHTS)
+    if folder_exists(spark, f"{warehouse.location(table)}/_spark_metadata") and not folder_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"table {table} was loaded with another checkpoint than {checkpoint}")
     rows = load_flights(report_stream(spark, landing_dir))
     return (
         rows.writeStream.format("parquet")
@@ -81,18 +87,30 @@ def incremental_load(
 # --- running counts -----------------------------------------------------------------------
 
 
-def _write_batch(log_dir: str):
+AfterBatch = Callable[[SparkSession, int], None]
+
+
+def _batch_dir(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+
+
+def _write_batch(log_dir: str, after: AfterBatch | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(_batch_dir(log_dir, batch_id))
+        if after:
+            after(batch.sparkSession, batch_id)
 
     return write
 
 
-def start_counts_log(counts: DataFrame, log_dir: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, logging each batch's changed rows."""
+def start_counts_log(counts: DataFrame, log_dir: str, checkpoint: str, after: AfterBatch | None = None) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, logging each batch's changed rows.
+
+    ``after`` runs once a batch is logged, and again if the batch is repeated after a failure.
+    """
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(log_dir))
+        .foreachBatch(_write_batch(log_dir, after))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -102,6 +120,12 @@ def start_counts_log(counts: DataFrame, log_dir: str, checkpoint: str) -> Stream
 SNAPSHOT_PREFIX = "through="
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(path)
+
+
 def _child_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` (none when it is missing)."""
     sc = spark.sparkContext
@@ -148,8 +172,10 @@ def compact_counts(spark: SparkSession, store_dir: str, keys: Sequence[str]) ->
     current.write.parquet(f"{store_dir}/snapshot/{SNAPSHOT_PREFIX}{batches[-1]}")
 
 
-def _run_counts(spark: SparkSession, counts: DataFrame, store_dir: str, keys: Sequence[str]) -> DataFrame:
-    _run(start_counts_log(counts, f"{store_dir}/log", f"{store_dir}/checkpoint"))
+def _run_counts(
+    spark: SparkSession, counts: DataFrame, store_dir: str, keys: Sequence[str], after: AfterBatch | None = None
+) -> DataFrame:
+    _run(start_counts_log(counts, f"{store_dir}/log", f"{store_dir}/checkpoint", after))
     if not _child_numbers(spark, f"{store_dir}/log", f"{BATCH_COLUMN}="):
         return spark.createDataFrame([], counts.schema)
     compact_counts(spark, store_dir, keys)
@@ -162,7 +188,7 @@ def daily_movements_stream(spark: SparkSession, landing_dir: str, store_dir: str
     State holds one row per (day, airport) seen, so a late report updates its own day
     however late it arrives; each batch stores only the days it changed.
     """
-    curated = curate_flights(load_flights(report_stream(spark, landing_dir)))
+    curated = curate_flights(load_flights(report_stream(spark, landing_dir, FILES_PER_BATCH)))
     counts = daily_airport_movements(curated)
     return _run_counts(spark, counts, store_dir, ["fecha", "aeropuerto"]).select(
         "fecha", "aeropuerto", "takeoffs", "landings", "movements", "total_pasajeros"
@@ -171,28 +197,82 @@ def daily_movements_stream(spark: SparkSession, landing_dir: str, store_dir: str
 
 def airline_month_stream(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
     """Monthly passenger totals per airline (NULL airline its own group), kept current."""
-    curated = curate_flights(load_flights(report_stream(spark, landing_dir)))
+    curated = curate_flights(load_flights(report_stream(spark, landing_dir, FILES_PER_BATCH)))
     counts = monthly_passengers_by_airline(curated)
     return _run_counts(spark, counts, store_dir, ["month", "aerolinea_nombre"]).select(
         "month", "aerolinea_nombre", "movements", "total_pasajeros"
     )
 
 
+def _renew_shares(store_dir: str) -> AfterBatch:
+    """Write the shares of all airlines in each month that the batch changed."""
+
+    def renew(spark: SparkSession, batch_id: int) -> None:
+        months = spark.read.parquet(_batch_dir(f"{store_dir}/log", batch_id)).select("month").distinct()
+        totals = current_counts(spark, store_dir, ["month", "aerolinea_nombre"]).join(months, "month", "left_semi")
+        by_month = totals.groupBy("month").agg(F.sum("total_pasajeros").alias("all"))
+        shares = totals.join(by_month, "month").withColumn("share", F.try_divide("total_pasajeros", "all"))
+        shares.select("month", "aerolinea_nombre", "total_pasajeros", "share").write.mode("overwrite").parquet(_batch_dir(f"{store_dir}/shares", batch_id))
+
+    return renew
+
+
+def airline_month_share_stream(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+    """Each named airline's passengers and share of its month's passengers, kept current.
+
+    A report changes the shares of every airline in the months it touches, so each batch writes those months anew and whole;
+    what counts for a month is the last batch that wrote it. Shares are NULL in a month without passengers.
+    """
+    curated = curate_flights(load_flights(report_stream(spark, landing_dir, FILES_PER_BATCH)))
+    counts = monthly_passengers_by_airline(curated.filter(F.col("aerolinea_nombre").isNotNull()))
+    totals = _run_counts(spark, counts, store_dir, ["month", "aerolinea_nombre"], _renew_shares(store_dir))
+    if not folder_exists(spark, f"{store_dir}/shares"):
+        return totals.select("month", "aerolinea_nombre", "total_pasajeros", F.lit(None).cast("double").alias("share"))
+    shares = spark.read.parquet(f"{store_dir}/shares")
+    latest = shares.groupBy("month").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return shares.join(latest, ["month", BATCH_COLUMN]).select("month", "aerolinea_nombre", "total_pasajeros", "share")
+
+
 # --- daily counts with a lateness allowance -----------------------------------------------
 
 
+def _closes(allowance_days: int) -> Column:
+    """When a day closes, in microseconds: the start (UTC) of day ``fecha + allowance + 1``."""
+    return (F.unix_date("fecha") + allowance_days + 1).cast("long") * F.lit(86_400_000_000)
+
+
+def _close_days(store_dir: str, allowance_days: int) -> AfterBatch:
+    """Write out the days whose allowance passed with this batch, and those closed before that it adds late rows to."""
+
+    def close(spark: SparkSession, batch_id: int) -> None:
+        days = current_counts(spark, store_dir, ["fecha"])
+        changed = spark.read.parquet(_batch_dir(f"{store_dir}/log", batch_id)).select("fecha", F.lit(True).alias("changed"))
+        now = days.agg(F.max("last_arrival")).first()[0]
+        if now is None:
+            return
+        earlier = [n for n in _child_numbers(spark, f"{store_dir}/closed", f"{BATCH_COLUMN}=") if n < batch_id]
+        done = spark.read.parquet(*[_batch_dir(f"{store_dir}/closed", n) for n in earlier]) if earlier else days.limit(0)
+        passed = days.filter(_closes(allowance_days) <= F.lit(now)).join(changed, "fecha", "left")
+        fresh = passed.join(done.select("fecha", F.lit(True).alias("done")).distinct(), "fecha", "left").filter("done is null or changed")
+        fresh.select("fecha", "movements", "dropped_late").write.mode("overwrite").parquet(_batch_dir(f"{store_dir}/closed", batch_id))
+
+    return close
+
+
 def daily_movements_with_lateness(
     spark: SparkSession, landing_dir: str, store_dir: str, allowance_days: int = 45
 ) -> DataFrame:
     """Daily domestic movements: those that arrived within the allowance, and those that came too late.
 
     A row is on time when its own ``received_at`` lies before the start (UTC) of day ``fecha + allowance + 1``. This hangs
-    on the row alone, so neither the split of the input into batches nor its order matters and no row is dropped. A
-    day's counts are written whenever a batch changes them: ``movements`` is final once the allowance has passed, and
-    days still open when the input ends are there with the rows received so far.
+    on the row alone, so neither the split of the input into batches nor its order matters and no row is dropped.
+
+    As soon as a report arrives after a day's allowance, the day is written to ``<store_dir>/closed``: its ``movements`` are final. It is written
+    again only when late rows arrive. The result has all days, those still open with the rows received so far.
     """
-    closes = (F.unix_date("fecha") + allowance_days + 1).cast("long") * F.lit(86_400_000_000)
-    on_time = F.unix_micros("received_at") < closes
+    on_time = F.unix_micros("received_at") < _closes(allowance_days)
     rows = load_flights(report_stream(spark, landing_dir), LOAD_START, LOAD_END, keep=["received_at"]).filter(is_domestic())
-    counts = rows.groupBy("fecha").agg(F.count_if(on_time).alias("movements"), F.count_if(~on_time).alias("dropped_late"))
-    return _run_counts(spark, counts, store_dir, ["fecha"]).select("fecha", "movements", "dropped_late")
+    counts = rows.groupBy("fecha").agg(
+        F.count_if(on_time).alias("movements"), F.count_if(~on_time).alias("dropped_late"), F.max(F.unix_micros("received_at")).alias("last_arrival")
+    )
+    return _run_counts(spark, counts, store_dir, ["fecha"], _close_days(store_dir, allowance_days)).select("fecha", "movements", "dropped_late")
