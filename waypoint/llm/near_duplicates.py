@@ -8,10 +8,11 @@ smallest hashes of a set are its sketch. The steps:
    asked share many sketch values, so each class is listed only under its rarest values, as many as
    are needed to meet every such partner. Passages that thousands of documents share drop out here.
 3. Short lists give pairs by a join. Long lists are compared in blocks of bounded size; a block
-   returns links that span its similar members, not all their pairs, and a second look covers what is
-   still apart.
+   returns links that span its similar members, not all their pairs.
 4. The union sketch estimates the similarity of each pair and drops the hopeless ones.
 5. The full shingle sets confirm the links, and connected links make the groups.
+6. Where a long list still falls into several groups, those outside its largest one are compared with
+   all its members on their full sets; again a block returns only links that join groups.
 
 Step 2 and 4 miss a link only if its sketches are off by over four standard deviations.
 """
@@ -37,6 +38,8 @@ SHARED = 31
 #: Lists up to this length are paired by a join, longer ones in blocks.
 SHORT_LIST = 24
 BLOCK = 4096
+#: Shingles that a member of a block of full sets may have on average.
+BLOCK_SHINGLES = 1024
 DEVIATIONS = 4.5
 
 
@@ -82,94 +85,121 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([_set_keys(sets), _lists(sets)], names=["id", "shingles"])
 
 
-def similar_in_block(ids: np.ndarray, sizes: np.ndarray, parts: np.ndarray, sketches: list[np.ndarray], percent: int, every: bool) -> list[tuple[int, int]]:
-    """Links worth confirming among the members of a block that lie in different parts.
+def _joining(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int]]:
+    """Of links (a, b, part of a, part of b), those that join parts not joined by earlier ones: a, b."""
+    parent: dict[int, int] = {}
 
-    every=False: links that join similar members into trees, the most similar first. A member that
-    is similar to an earlier one is not compared with all others itself, so a large group of near
-    copies takes a few comparisons; links that this misses are found with every=True.
-    every=True: all pairs that may be similar enough and are not decided by complete sketches,
-    and trees over those that are.
-    """
-    names, part, members = np.unique(parts, return_inverse=True, return_counts=True)
-    if len(names) < 2:
-        return []
-    # Of two members in different parts, one at least lies outside the largest part.
-    largest = part == members.argmax()
-    looking = ~largest if every else np.ones(len(ids), bool)
-    flat = np.concatenate(sketches)
-    member = np.repeat(np.arange(len(ids)), [len(x) for x in sketches])
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    links = []
+    for a, b, x, y in found:
+        x, y = root(x), root(y)
+        if x != y:
+            parent[x] = y
+            links.append((a, b))
+    return links
+
+
+def _common(values: np.ndarray, owners: np.ndarray, asked: np.ndarray, size: int) -> np.ndarray:
+    """How many of the `asked` values each owner has. `values` are sorted."""
+    begin, end = np.searchsorted(values, asked, "left"), np.searchsorted(values, asked, "right")
+    counts = end - begin
+    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(begin, counts)
+    return np.bincount(owners[at], minlength=size)
+
+
+def _sorted_values(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    flat, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     order = np.argsort(flat, kind="stable")
-    values, owners = flat[order], member[order]
-    begin, end = np.searchsorted(values, flat, "left"), np.searchsorted(values, flat, "right")
-    starts = np.concatenate([[0], np.cumsum([len(x) for x in sketches])])
+    return flat[order], owners[order]
+
+
+def similar_in_block(ids: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join similar members of a block into trees, the most similar first.
+
+    A member that is similar to an earlier one is not compared with all others itself, so a large group of near
+    copies takes a few comparisons.
+    """
+    looking = np.ones(len(ids), bool)
+    values, owners = _sorted_values(sketches)
     limit = np.iinfo(np.int64).max
     top = np.array([x[-1] if n > len(x) else limit for x, n in zip(sketches, sizes)])
     padded = np.full((len(ids), max(map(len, sketches))), limit)
     for i, x in enumerate(sketches):
         padded[i, : len(x)] = x
-    share = percent / 100
     found = []
     for i in range(len(ids)):
         if not looking[i]:
             continue
-        b, e = begin[starts[i] : starts[i + 1]], end[starts[i] : starts[i + 1]]
-        several = e - b > 1
-        b, e = b[several], e[several]
-        if not len(b):
-            continue
-        at = np.arange((e - b).sum()) - np.repeat(np.cumsum(e - b) - (e - b), e - b) + np.repeat(b, e - b)
-        common = np.bincount(owners[at], minlength=len(ids))
-        if every:
-            common[: i + 1][~largest[: i + 1]] = 0
-        other = np.flatnonzero((common > 0) & (parts != parts[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+        common = _common(values, owners, sketches[i], len(ids))
+        common[i] = 0
+        other = np.flatnonzero((common > 0) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
         if not len(other):
             continue
         edge = np.minimum(top[i], top[other])
         mine = np.where(edge == limit, len(sketches[i]), np.searchsorted(sketches[i], edge, "right"))
         theirs = np.where(edge == limit, [len(sketches[j]) for j in other], (padded[other] <= edge[:, None]).sum(1))
         union = mine + theirs - common[other]
-        sure = edge == limit
-        slack = np.where(sure, 0, DEVIATIONS * np.sqrt(share * (1 - share) * union)) if every else 0
-        good = 100 * (common[other] + slack) >= percent * union
-        if not every:
-            looking[other[good]] = False
-        found += zip((-common[other] / union)[good].tolist(), np.minimum(i, other[good]).tolist(), np.maximum(i, other[good]).tolist(), sure[good].tolist())
-    found.sort()
-    parent = {p: p for p in parts.tolist()}
+        good = 100 * common[other] >= percent * union
+        looking[other[good]] = False
+        found += zip((-common[other] / union)[good].tolist(), np.minimum(i, other[good]).tolist(), np.maximum(i, other[good]).tolist())
+    return _joining([(int(ids[i]), int(ids[j]), i, j) for _, i, j in sorted(found)])
 
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
 
-    links = []
-    for _, i, j, sure in found:
-        a, b = root(int(parts[i])), root(int(parts[j]))
-        if every and not sure:
-            links.append((int(ids[i]), int(ids[j])))
-        elif a != b:
-            parent[a] = b
-            links.append((int(ids[i]), int(ids[j])))
-    return links
+def links_from_outside(outside: tuple[np.ndarray, np.ndarray, list[np.ndarray]], inside: tuple[np.ndarray, np.ndarray, list[np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """Links between similar members of two sides that join parts. A side has ids, parts and full shingle sets."""
+    ids, parts, sets = inside
+    values, owners = _sorted_values(sets)
+    sizes = np.array([len(x) for x in sets])
+    found = []
+    for own, part, shingles in zip(*outside):
+        common = _common(values, owners, shingles, len(ids))
+        good = np.flatnonzero((100 * common >= percent * (len(shingles) + sizes - common)) & (parts != part))
+        # One member stands for all of its part.
+        _, first = np.unique(parts[good], return_index=True)
+        found += [(int(own), int(ids[k]), int(part), int(parts[k])) for k in good[first]]
+    return _joining(found)
 
 
-def _block_links(members: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Links among members (value, blocks, id, n_shingles, part, sketch) of long lists."""
+def _first_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links among the members (value, blocks, id, n_shingles, sketch) of long lists that lie in one block of a list: a, b.
+
+    A member lies in other company in each of its lists, so large groups grow together across blocks.
+    """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")
-        links = similar_in_block(
-            group["id"].to_numpy(), group["n_shingles"].to_numpy(), group["part"].to_numpy(), [np.asarray(x) for x in group["sketch"]], percent, every
-        )
+        links = similar_in_block(group["id"].to_numpy(), group["n_shingles"].to_numpy(), [np.asarray(x) for x in group["sketch"]], percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return members.withColumn("block", F.pmod(F.xxhash64("id", "value"), "blocks")).groupBy("value", "block").applyInPandas(compare, "a long, b long").distinct()
+
+
+def _last_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the parts into which long lists (value, id, n_shingles, part) still fall: a, b.
+
+    Each member outside the largest part of its list meets all members of the list. Both sides are cut into blocks of
+    bounded size; there are few outside unless the list has few similar members.
+    """
+    parts = members.groupBy("value", "part").agg(F.sum("n_shingles").alias("size"))
+    lists = parts.groupBy("value").agg(F.max(F.struct("size", "part")).alias("largest"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("parts"))
+    blocks = lambda size: F.ceil(size / (BLOCK * BLOCK_SHINGLES))
+    lists = lists.filter("parts > 1").select("value", F.col("largest.part").alias("largest"), blocks(F.col("size")).alias("rows"), blocks(F.col("size") - F.col("largest.size")).alias("columns"))
+    apart = members.join(lists, "value").withColumn("hash", F.xxhash64("id"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    inside = apart.select("value", F.pmod("hash", "rows").alias("row"), every("columns").alias("column"), "id", "part", F.lit(False).alias("outside"))
+    outside = apart.filter("part != largest").select("value", every("rows").alias("row"), F.pmod("hash", "columns").alias("column"), "id", "part", F.lit(True).alias("outside"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sides = [(side["id"].to_numpy(), side["part"].to_numpy(), [np.asarray(x) for x in side["shingles"]]) for side in (group[group["outside"]], group[~group["outside"]])]
+        links = links_from_outside(*sides, percent) if all(len(side[0]) for side in sides) else []
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    spread = members.withColumn("own", block).withColumn(
-        "pair", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: F.struct(F.least(x, F.col("own")).alias("i"), F.greatest(x, F.col("own")).alias("j"))))
-    )
-    return spread.groupBy("value", "pair").applyInPandas(compare, "a long, b long").distinct()
+    return inside.union(outside).join(sets, "id").groupBy("value", "row", "column").applyInPandas(compare, "a long, b long").distinct()
 
 
 def link_components(store: IterationStore, links: DataFrame) -> DataFrame:
@@ -251,7 +281,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     long_lists = lists.filter(F.col("members") > SHORT_LIST).withColumn("blocks", F.ceil(F.col("members") / BLOCK))
     with_sketch = long_lists.join(reps.select("id", "sketch"), "id")
-    first = store.save(_short_pairs(lists, reps, percent).union(_block_links(with_sketch.withColumn("part", F.col("id")), percent, False)).distinct())
+    first = store.save(_short_pairs(lists, reps, percent).union(_first_links(with_sketch, percent)).distinct())
     wanted = first.select(F.col("a").alias("id")).union(first.select("b")).union(long_lists.select("id")).distinct()
     chosen = source.join(classes.join(wanted, "id").select("doc_id"), "doc_id", "left_semi").select("text")
     sets = store.save(chosen.mapInArrow(_full_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
@@ -259,14 +289,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     labels = link_components(store, links)
 
     if not long_lists.isEmpty():
-        parted = with_sketch.join(labels.select("id", "component"), "id", "left").withColumn("part", F.coalesce("component", "id"))
-        apart = parted.groupBy("value").agg((F.min("part") != F.max("part")).alias("apart")).filter("apart").select("value")
-        second = store.save(_block_links(parted.join(apart, "value"), percent, True))
-        more = store.save(_confirmed(second, sets, percent))
+        parted = long_lists.join(labels.select("id", "component"), "id", "left").select("value", "id", "n_shingles", F.coalesce("component", "id").alias("part"))
+        more = store.save(_last_links(parted, sets, percent))
         if not more.isEmpty():
             store.release(labels)
             labels = link_components(store, links.union(more))
-        store.release(second)
         store.release(more)
 
     parts = classes.join(labels.select("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
