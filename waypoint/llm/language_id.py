@@ -130,18 +130,18 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     labels = np.searchsorted(languages, sample["lang"])
-    rows = []
-    for at, part in zip(sample["at"], sample["part"]):
-        at, values = np.asarray(at), np.asarray(part) * idf[np.asarray(at)]
-        rows.append((at, values / np.sqrt((values**2).sum())))
+    rows, norms = [], []
+    for at, part in zip(sample.pop("at"), sample.pop("part")):
+        values = np.asarray(part) * idf[at]
+        norms.append(np.sqrt((values**2).sum()))
+        rows.append((np.array(at), (values / norms[-1]).astype(np.float32)))
     # A fifth stays out of the training and sets the temperature.
     aside = np.arange(len(rows)) % 5 == 4
     kept = [i for i in range(len(rows)) if not aside[i]] or list(range(len(rows)))
-    weights = train([rows[i] for i in kept], labels[kept], BUCKETS, len(languages), Penalty(step=1.0, l1=0.05, l2=0.1))
-    norms = np.median([np.sqrt(((np.asarray(p) * idf[np.asarray(a)]) ** 2).sum()) for a, p in zip(sample["at"], sample["part"])])
-    weights = weights * (idf / norms)[:, None]
+    weights = train([rows[i] for i in kept], labels[kept], BUCKETS, len(languages), Penalty(step=1.0, l1=0.05, l2=0.1)) / np.median(norms)
     tests = np.flatnonzero(aside) if aside.any() else np.arange(len(rows))
-    scores = np.array([np.asarray(sample["part"].iloc[i]) @ weights[np.asarray(sample["at"].iloc[i])] for i in tests])
+    scores = np.array([norms[i] * (rows[i][1] @ weights[rows[i][0]]) for i in tests])
+    weights *= idf[:, None]
     return LanguageModel(languages, (weights * _temperature(scores, labels[tests])).astype(np.float32))
 
 

@@ -48,9 +48,13 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, feature
 
 
 def sampled(rows: DataFrame, label: str, key: Column, limit: int) -> DataFrame:
-    """About `limit` rows of each label value, or all if there are fewer, chosen by a hash of `key`."""
-    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    """About `limit` rows of each label value, or all if there are fewer, chosen by a hash of `key`.
+
+    Rows with equal keys and labels count as one.
+    """
+    keyed = rows.withColumn("sample_key", F.xxhash64(F.lit("sample"), key))
+    counts = {r[0]: r[1] for r in keyed.groupBy(label).agg(F.approx_count_distinct("sample_key", 0.02)).collect()}
     part = F.lit(0.0)
     for value, count in counts.items():
-        part = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, limit / count))).otherwise(part)
-    return rows.filter(F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5 < part)
+        part = F.when(F.col(label) == F.lit(value), F.lit(1.0 if count <= limit else limit / count)).otherwise(part)
+    return keyed.filter(F.col("sample_key") / 2.0**64 + 0.5 < part).dropDuplicates([label, "sample_key"]).drop("sample_key")

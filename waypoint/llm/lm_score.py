@@ -11,7 +11,7 @@ A class has about as many leaves as the largest one has words, up to a limit; wo
 counts. All counts come from all learning documents: how often each word occurs, which class follows which three,
 and which way the tree went after each word feature against what was expected. The weights of the classes are trained by gradient steps on the
 second table: its partitions work out gradients, the driver adds up one small matrix from each and takes the step.
-The weights of the words are scaled once by the third.
+The weights of the words are trained by gradient steps over the texts, each on its share of them.
 
 Word counts grow with the corpus. The most frequent words, a fixed number, are sent to all tasks; the
 others are counted by a join.
@@ -37,15 +37,20 @@ FEATURES = 1 << 12
 #: Words whose counts every task holds.
 FREQUENT = 1 << 18
 STEPS = 10
-GRADIENT_TASKS = 6
+#: Tasks that work out the gradient of the class weights; they share at most CLASSES**4 rows.
+GRADIENT_TASKS = 2
 CLASS_BITS = 5
 #: Levels of the tree below the classes, at most.
-WORD_BITS = 11
+WORD_BITS = 10
 #: Hashed weights of word features, as a power of two, and the parts in which their counts are added up.
 CELL_BITS = 22
 CELL_PARTS = 64
 #: Three features add up at each turn, so each takes part of the step that would fit it alone.
 WORD_STEP = 0.4
+#: Steps that train the word features, each on another part of the texts.
+WORD_STEPS = 2
+#: Tokens that a task of such a step counts, as far as there are more than tasks can run at once.
+TASK_TOKENS = 1 << 26
 #: Tokens worked on at once, so that the arrays of a level stay in the processor's cache.
 BLOCK = 1 << 14
 _END = np.uint64(0x51ED270B)
@@ -164,43 +169,53 @@ def plant_tree(counts: DataFrame, class_weights: np.ndarray, largest: int) -> Wo
     masses = counts.groupBy(leaf).agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
     tree.leaves[masses["leaf"].to_numpy(np.int64)] += masses["n"].to_numpy(np.int64)
     tree.later = _log_odds(tree.leaves)
-    tree.first = _log_odds(np.exp(class_scores(class_weights, np.arange(CLASSES**3))))
+    contexts = np.arange(CLASSES**3).reshape(CLASSES, -1)
+    tree.first = np.concatenate([_log_odds(np.exp(class_scores(class_weights, some))) for some in contexts])
     return tree
 
 
-def train_words(learning: DataFrame, tree: WordTree) -> np.ndarray:
-    """Weights of the word features, from how often each side was taken after them and how often the tree expects it."""
-    context = learning.sparkSession.sparkContext
-    shared = context.broadcast(tree)
+def _sides_taken(learning: DataFrame, tree: WordTree, tasks: int) -> np.ndarray:
+    """How far each word feature's weight is off: the log of how often side 1 was taken after it against what the tree expects."""
+    shared = learning.sparkSession.sparkContext.broadcast(tree)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = shared.value
-        seen, expected = np.zeros(2 << CELL_BITS, np.float32), np.zeros(1 << CELL_BITS, np.float32)
+        seen, expected = np.zeros(2 << CELL_BITS, np.uint32), np.zeros(1 << CELL_BITS)
         for batch in batches:
             for tokens in _tokens(batch.column(0)):
                 for block in _blocks(now, *tokens):
                     for side, cells, odds in now.turns(*block):
-                        chance = (1 / (1 + np.exp(-odds))).astype(np.float32)
+                        chance = 1 / (1 + np.exp(-odds.astype(float)))
                         for cell in cells:
-                            np.add.at(seen, cell * 2 + side, np.float32(1))
+                            np.add.at(seen, cell * 2 + side, np.uint32(1))
                             np.add.at(expected, cell, chance)
         for part, (s, e) in enumerate(zip(np.split(seen, CELL_PARTS), np.split(expected, CELL_PARTS))):
             if s.any():
                 yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([s.tobytes()]), pa.array([e.tobytes()])], names=["part", "seen", "expected"])
 
-    def scale(group: pd.DataFrame) -> pd.DataFrame:
-        seen, expected = (sum(np.frombuffer(x, np.float32).astype(float) for x in group[c]) for c in ("seen", "expected"))
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        seen = sum(np.frombuffer(x, np.uint32).astype(float) for x in group["seen"])
+        expected = sum(np.frombuffer(x) for x in group["expected"])
         left, right = seen[::2], seen[1::2]
         ratio = (right + 0.5) / (expected + 0.5) / (left + 0.5) * (np.maximum(left + right - expected, 0) + 0.5)
-        return pd.DataFrame({"part": group["part"][:1], "weights": [(WORD_STEP * np.log(ratio)).astype(np.float32).tobytes()]})
+        return pd.DataFrame({"part": group["part"][:1], "off": [np.log(ratio).astype(np.float32).tobytes()]})
 
-    # Each task returns one table of fixed size, so there are as many as can run at once.
-    tables = learning.coalesce(context.defaultParallelism).mapInArrow(count, "part long, seen binary, expected binary")
-    weights = np.zeros((CELL_PARTS, (1 << CELL_BITS) // CELL_PARTS), np.float32)
-    for row in tables.groupBy("part").applyInPandas(scale, "part long, weights binary").toLocalIterator():
-        weights[row["part"]] = np.frombuffer(row["weights"], np.float32)
-    shared.unpersist()
-    return weights.ravel()
+    # Each task returns one table of fixed size, so a task takes many partitions of a small input.
+    tables = learning.coalesce(tasks).mapInArrow(count, "part long, seen binary, expected binary")
+    off = np.zeros((CELL_PARTS, (1 << CELL_BITS) // CELL_PARTS), np.float32)
+    for row in tables.groupBy("part").applyInPandas(compare, "part long, off binary").toLocalIterator():
+        off[row["part"]] = np.frombuffer(row["off"], np.float32)
+    shared.destroy()
+    return off.ravel()
+
+
+def train_words(learning: DataFrame, tree: WordTree, tokens: int) -> None:
+    """Train the tree's weights of word features by WORD_STEPS steps, each on another part of the texts (of `tokens` tokens)."""
+    tasks = max(learning.sparkSession.sparkContext.defaultParallelism, -(-tokens // (WORD_STEPS * TASK_TOKENS)))
+    for step in range(WORD_STEPS):
+        part = learning.filter(F.pmod(F.xxhash64(learning.columns[0]), F.lit(WORD_STEPS)) == step)
+        change = WORD_STEP * _sides_taken(part, tree, tasks)
+        tree.weights = change if tree.weights is None else tree.weights + change
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +256,7 @@ def train_weights(contexts: DataFrame) -> np.ndarray:
                     np.add.at(expected, feature, guess)
             yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()]), pa.array([expected.tobytes()])], names=["seen", "expected"])
 
-        parts = contexts.mapInArrow(gradient, "seen binary, expected binary").collect()
+        parts = contexts.coalesce(GRADIENT_TASKS).mapInArrow(gradient, "seen binary, expected binary").collect()
         seen, expected = (sum((np.frombuffer(r[k]).reshape(weights.shape) for r in parts), np.zeros_like(weights)) for k in (0, 1))
         weights = weights + np.log((seen + 1) / (expected + 1)) / 3
     return weights
@@ -268,7 +283,7 @@ def score_texts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataF
     by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     tokens, distinct = int(by_class["n"].sum()), int(by_class["words"].sum())
     tree = plant_tree(counts, weights, max([1, *by_class["words"].tolist()]))
-    tree.weights = train_words(learning, tree)
+    train_words(learning, tree, tokens)
 
     often = counts.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT).toPandas()
     fitting = often[often["count"].cumsum() <= FREQUENT]
