@@ -1,7 +1,8 @@
 """Prepare a folder of documents for training: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes (spark, docs, data_dir) and returns the documents that go on, with the columns they came with; the last
-adds the shard. `run` writes the result of each stage under spark.checkpoint.dir, so that a lost executor costs one stage at most.
+adds the shard and the training order. Equal rows are treated alike, rows without an id or text stay where the stage does not say otherwise, and an
+empty table gives an empty result. `run` writes the result of each stage under spark.checkpoint.dir, so that a lost executor costs one stage at most.
 """
 
 from __future__ import annotations
@@ -46,7 +47,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of each document."""
+    """Add the shard of each document, and its place in the training order: by order_file, then order_row.
+
+    The order is that of the stored files; documents that do not come from files have none.
+    """
+    if docs.inputFiles():
+        docs = docs.select("*", F.col("_metadata.file_name").alias("order_file"), F.col("_metadata.row_index").alias("order_row"))
     return shard_documents(docs)
 
 
