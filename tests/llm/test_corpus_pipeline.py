@@ -25,6 +25,13 @@ def test_run(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = corpus_pipeline.run(spark, folder)
     assert "shard" in out.columns and out.count() > 100
+    assert out.select("order_file", "order_row").distinct().count() == out.count()
+
+
+def test_empty_table(spark, tmp_path):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", f"{name}.parquet")).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
 @pytest.mark.parametrize("job", [jobs.source_mix, jobs.pseudonymised_texts, jobs.document_shards, jobs.document_languages, jobs.token_counts, jobs.language_model_scores, jobs.toxicity, jobs.document_fingerprints, jobs.near_duplicates], ids=lambda j: j.__name__)

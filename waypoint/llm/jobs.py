@@ -40,7 +40,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(documents(spark, data_dir), keep=["doc_id"])
     first = F.element_at(F.transform("copies", lambda c: c["position"]), 1)
     plan = mixed.select("doc.doc_id", "size", "source_size", "target", "taken", F.when(F.size("copies") > 0, first).alias("position"))
-    return plan.orderBy(F.asc_nulls_last("position"))
+    # Documents that the mix leaves out have no position; the hash deals them out.
+    return plan.orderBy(F.asc_nulls_last("position"), F.xxhash64("doc_id"))
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
