@@ -49,8 +49,8 @@ CELL_PARTS = 64
 WORD_STEP = 0.4
 #: Steps that train the word features, each on another part of the texts.
 WORD_STEPS = 2
-#: Tokens that a task of such a step counts, as far as there are more than tasks can run at once.
-TASK_TOKENS = 1 << 26
+#: Tokens that a task of such a step counts on average; single-precision counts are exact up to here.
+TASK_TOKENS = 1 << 24
 #: Tokens worked on at once, so that the arrays of a level stay in the processor's cache.
 BLOCK = 1 << 14
 _END = np.uint64(0x51ED270B)
@@ -180,30 +180,29 @@ def _sides_taken(learning: DataFrame, tree: WordTree, tasks: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = shared.value
-        seen, expected = np.zeros(2 << CELL_BITS, np.uint32), np.zeros(1 << CELL_BITS)
+        # For each cell: how often each side was taken, and how often side 1 was expected.
+        counts = np.zeros(4 << CELL_BITS, np.float32)
         for batch in batches:
             for tokens in _tokens(batch.column(0)):
                 for block in _blocks(now, *tokens):
                     for side, cells, odds in now.turns(*block):
-                        chance = 1 / (1 + np.exp(-odds.astype(float)))
+                        chance = 1 / (1 + np.exp(-odds.astype(np.float32)))
                         for cell in cells:
-                            np.add.at(seen, cell * 2 + side, np.uint32(1))
-                            np.add.at(expected, cell, chance)
-        for part, (s, e) in enumerate(zip(np.split(seen, CELL_PARTS), np.split(expected, CELL_PARTS))):
-            if s.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([s.tobytes()]), pa.array([e.tobytes()])], names=["part", "seen", "expected"])
+                            np.add.at(counts, cell * 4 + side, np.float32(1))
+                            np.add.at(counts, cell * 4 + 2, chance)
+        for part, table in enumerate(np.split(counts, CELL_PARTS)):
+            if table.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([table.reshape(-1, 4)[:, :3].tobytes()])], names=["part", "counts"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        seen = sum(np.frombuffer(x, np.uint32).astype(float) for x in group["seen"])
-        expected = sum(np.frombuffer(x) for x in group["expected"])
-        left, right = seen[::2], seen[1::2]
+        left, right, expected = sum(np.frombuffer(x, np.float32).reshape(-1, 3).astype(float) for x in group["counts"]).T
         ratio = (right + 0.5) / (expected + 0.5) / (left + 0.5) * (np.maximum(left + right - expected, 0) + 0.5)
         return pd.DataFrame({"part": group["part"][:1], "off": [np.log(ratio).astype(np.float32).tobytes()]})
 
     # Each task returns one table of fixed size, so a task takes many partitions of a small input.
-    tables = learning.coalesce(tasks).mapInArrow(count, "part long, seen binary, expected binary")
+    tables = learning.coalesce(tasks).mapInArrow(count, "part long, counts binary")
     off = np.zeros((CELL_PARTS, (1 << CELL_BITS) // CELL_PARTS), np.float32)
-    for row in tables.groupBy("part").applyInPandas(compare, "part long, off binary").toLocalIterator():
+    for row in tables.groupBy("part").applyInPandas(compare, "part long, off binary").collect():
         off[row["part"]] = np.frombuffer(row["off"], np.float32)
     shared.destroy()
     return off.ravel()
@@ -211,7 +210,7 @@ def _sides_taken(learning: DataFrame, tree: WordTree, tasks: int) -> np.ndarray:
 
 def train_words(learning: DataFrame, tree: WordTree, tokens: int) -> None:
     """Train the tree's weights of word features by WORD_STEPS steps, each on another part of the texts (of `tokens` tokens)."""
-    tasks = max(learning.sparkSession.sparkContext.defaultParallelism, -(-tokens // (WORD_STEPS * TASK_TOKENS)))
+    tasks = max(1, -(-tokens // (WORD_STEPS * TASK_TOKENS)))
     for step in range(WORD_STEPS):
         part = learning.filter(F.pmod(F.xxhash64(learning.columns[0]), F.lit(WORD_STEPS)) == step)
         change = WORD_STEP * _sides_taken(part, tree, tasks)

@@ -282,6 +282,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     long_lists = lists.filter(F.col("members") > SHORT_LIST).withColumn("blocks", F.ceil(F.col("members") / BLOCK))
     with_sketch = long_lists.join(reps.select("id", "sketch"), "id")
     first = store.save(_short_pairs(lists, reps, percent).union(_first_links(with_sketch, percent)).distinct())
+    store.release(reps)
     wanted = first.select(F.col("a").alias("id")).union(first.select("b")).union(long_lists.select("id")).distinct()
     chosen = source.join(classes.join(wanted, "id").select("doc_id"), "doc_id", "left_semi").select("text")
     sets = store.save(chosen.mapInArrow(_full_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
@@ -302,6 +303,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Sets are empty for many rows at once; these rows need no partner and stay out of the join.
     alone = members.filter("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     result = store.save(members.filter("n_shingles > 0 and doc_id is not null").join(found, "id").select("doc_id", "n_shingles", "component_id").union(alone))
-    for table in (members, classes, reps, lists, first, sets, links, labels):
+    for table in (members, classes, lists, first, sets, links, labels):
         store.release(table)
     return result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
