@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("flight_movements", "airports", "rental_listings", "us_states")
+RAW_TABLES = ("flight_movements", "flight_ends", "airports", "rental_listings", "us_states")
 
 
 def data_root() -> str:

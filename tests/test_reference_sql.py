@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
 from waypoint import jobs
-from waypoint.plans import aviation_sql, network_sql, quality_sql, rentals_sql, traffic_sql
+from waypoint.plans import aviation_sql, flights_sql, network_sql, quality_sql, rentals_sql, traffic_sql
 
 CASES = {
     "flights_load": (jobs.flights_load, aviation_sql.FLIGHTS_LOAD_SQL),
@@ -50,6 +50,11 @@ CASES = {
     "unmatched_airport_codes": (jobs.unmatched_airport_codes, quality_sql.UNMATCHED_AIRPORT_CODES_SQL),
     "airports_reachable": (jobs.airports_reachable, network_sql.AIRPORTS_REACHABLE_SQL),
     "route_network_components": (jobs.route_network_components, network_sql.ROUTE_NETWORK_COMPONENTS_SQL),
+    "flights_pair_ends": (jobs.flights_pair_ends, flights_sql.FLIGHTS_PAIR_ENDS_SQL),
+    "airport_peak_hour": (jobs.airport_peak_hour, flights_sql.AIRPORT_PEAK_HOUR_SQL),
+    "airline_passenger_km": (jobs.airline_passenger_km, flights_sql.AIRLINE_PASSENGER_KM_SQL),
+    "airline_totals_reconciled": (jobs.airline_totals_reconciled, flights_sql.AIRLINE_TOTALS_RECONCILED_SQL),
+    "flights_curated_once": (jobs.flights_curated_once, flights_sql.FLIGHTS_CURATED_ONCE_SQL),
     "rentals_clean": (jobs.rentals_clean, rentals_sql.RENTALS_CLEAN_SQL),
     "states_clean": (jobs.states_clean, rentals_sql.STATES_CLEAN_SQL),
     "rental_analytics_build": (jobs.rental_analytics_build, rentals_sql.RENTAL_ANALYTICS_BUILD_SQL),

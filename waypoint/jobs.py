@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from waypoint.operators import sketches
 from waypoint.operators.ranking import head_rows
 from waypoint.operators.relational import union_all
-from waypoint.plans import aviation, exports, forecast, network, quality, rentals, report_loads, traffic
+from waypoint.plans import aviation, exports, flights, forecast, network, places, quality, rentals, report_loads, traffic
 from waypoint.schemas import FLIGHTS, RENTAL_RENAMES, STATE_RENAMES
 from waypoint.session import warehouse_root
 from waypoint.sources.catalog import Warehouse
@@ -25,6 +25,7 @@ from waypoint.sources.files import require_paths
 from waypoint.sources.landing import Source, land_raw
 
 FLIGHT_MOVEMENTS = "flight_movements"
+FLIGHT_ENDS = "flight_ends"
 AIRPORTS = "airports"
 RENTAL_LISTINGS = "rental_listings"
 US_STATES = "us_states"
@@ -478,3 +479,36 @@ def rental_questions_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_reviews_by_fuel": rentals.avg_reviews_by_fuel(table),
     }
     return _store_answers(spark, answers, rental_warehouse(spark, "car_rental_answers"))
+
+
+# --- flights and places ---------------------------------------------------------------------
+
+
+def flights_pair_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per identified flight, from the separate reports of its take-off and landing."""
+    return flights.pair_ends(read_table(spark, data_dir, FLIGHT_ENDS))
+
+
+def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest 60 minutes of each airport, as runway and terminal capacity is planned by."""
+    return flights.airport_peak_hour(curated(spark, data_dir))
+
+
+def airline_passenger_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger-kilometres flown per airline."""
+    return flights.airline_passenger_km(curated(spark, data_dir), raw_airports(spark, data_dir))
+
+
+def airline_totals_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements and passengers per airline, whatever the spelling of its name."""
+    return flights.airline_totals_reconciled(curated(spark, data_dir))
+
+
+def flights_curated_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated movements without repeats; overwrites table ``flights_curated_once``."""
+    return aviation_warehouse(spark).save_overwrite(flights.curated_once(raw_movements(spark, data_dir)), "flights_curated_once")
+
+
+def rentals_state_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of listings whose state value is missing or unknown, from their position."""
+    return places.recover_states(read_table(spark, data_dir, RENTAL_LISTINGS), read_table(spark, data_dir, US_STATES))

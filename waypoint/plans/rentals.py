@@ -107,15 +107,17 @@ def rental_elt(
     warehouse: Warehouse,
     listing_sep: str = ",",
     state_sep: str = ";",
+    multi_line: bool = False,
 ) -> DataFrame:
     """The whole rental job, re-runnable: delimited files to the ``rental_analytics`` table.
 
     Listings are comma-delimited and states semicolon-delimited, both with a header and
-    read as text. A missing input path fails before anything is written; the table is
+    read as text. Columns go by their headers, the publishers' own or the short ones, in any order. Set ``multi_line`` where
+    values may hold line breaks. A missing input path fails before anything is written; the table is
     overwritten on every run. Returns the stored table.
     """
-    listings = csv_scan_header(spark, listing_paths, listing_sep)
-    states = csv_scan_header(spark, state_paths, state_sep)
+    listings = csv_scan_header(spark, listing_paths, listing_sep, multi_line)
+    states = csv_scan_header(spark, state_paths, state_sep, multi_line)
     return warehouse.save_overwrite(rental_analytics(listings, states), "rental_analytics")
 
 
