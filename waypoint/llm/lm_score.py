@@ -130,10 +130,11 @@ class WordTree:
 
     def scores(self, leaves: np.ndarray, contexts: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each leaf after each context."""
-        total = np.zeros(len(leaves))
+        # One over the probability, turn by turn; a single turn counts as e**-40 at least.
+        inverse = np.ones(len(leaves))
         for side, _, odds in self.turns(leaves, contexts, before):
-            total -= np.logaddexp(0, np.where(side, -odds, odds))
-        return total
+            inverse *= 1 + np.exp(np.minimum(np.where(side, -odds, odds), 40).astype(np.float32))
+        return -np.log(inverse)
 
 
 def _log_odds(masses: np.ndarray) -> np.ndarray:
