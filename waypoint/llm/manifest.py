@@ -161,5 +161,6 @@ def add_proofs(rows: DataFrame, leaf_col: str = "leaf", group_col: str = "source
     entries = find_proofs(store, whole.drop("total"), top_tree, root.withColumn("proof", F.array().cast("array<string>")), span)
     entries = store.save(entries.select(F.col("place").alias("tree"), "digest", "proof"))
     found = find_proofs(store, placed.select("tree", "place", "row"), trees, entries, span)
-    named = found.join(entries.select("tree", F.col("digest").alias("subroot")), "tree").crossJoin(F.broadcast(root.select(F.col("digest").alias("root"))))
-    return named.select("row.*", "subroot", "root", "proof")
+    named = found.join(entries.select("tree", F.col("digest").alias("subroot")), "tree")
+    top = root.first()
+    return named.select("row.*", "subroot", F.lit(top["digest"] if top else None).cast("string").alias("root"), "proof")
