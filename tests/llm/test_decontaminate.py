@@ -42,3 +42,13 @@ def test_items_of_values(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 1.0, False), (2, 2, 1.0, False), (4, 2, 1.0, False)]
+
+
+def test_names_that_start_sentences(spark):
+    """A made-up question whose only change is a name, mostly at the start of sentences."""
+    item = "Tom has 3 apples. Tom buys 4 more. Tom eats 2. How many apples does Tom have now?"
+    texts = ["Before it. " + item.replace("Tom", "Ann"), item, item.replace("Tom", "Ann", 2), "Tom has a dog. Tom likes it. How many dogs does Tom have now?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["altered"]) for r in found if r["share"] == 1} == {(0, True), (1, False)}
+    assert 3 not in {r["doc_id"] for r in found}

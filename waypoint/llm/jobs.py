@@ -45,9 +45,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All texts with personal data replaced. The key comes from the setting spark.waypoint.pseudonymKey."""
-    key = spark.conf.get("spark.waypoint.pseudonymKey", "not a secret: set spark.waypoint.pseudonymKey")
-    return pseudonymise(documents(spark, data_dir).select("doc_id", "text"), key)
+    """All texts with personal data replaced. The key comes from the setting spark.waypoint.pseudonymKey.
+
+    Without it a key that everybody can read here is used, and secret_key is false: such a result is for trials and must not be handed on.
+    """
+    key = spark.conf.get("spark.waypoint.pseudonymKey", None)
+    replaced = pseudonymise(documents(spark, data_dir).select("doc_id", "text"), key or "trial")
+    return replaced.withColumn("secret_key", F.lit(bool(key)))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ _START, _STOP = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([./])(?:0[1-9]|1[0-2])\1(?:19|20)\d\d)"
-CARD = r"(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{1,7})"
+#: Payment cards start with 2 to 6; time stamps in milliseconds and book numbers do not.
+CARD = r"(?:[2-6]\d{12,18}|[2-6]\d{3}([ -])\d{4}\2\d{4}\2\d{1,7})"
 PHONE = (
     r"(?:\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?(?!\.?\d)){2,5}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\3\d{4})"
 )
-SOCIAL = r"\d{3}-\d{2}-\d{4}"
+#: No number is issued with the area 000, 666 or 900 and above, or with zeros only in another part.
+SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"
 SECRET = r"[0-9A-Fa-f]{32,128}"
 #: The first that fits wins.
 PATTERN = f"{EMAIL}|{_START}(?:{ADDRESS}|{DATE}|{CARD}|{SOCIAL}|{PHONE}|{SECRET}){_STOP}"
@@ -96,13 +98,13 @@ def _check_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Permute all digits but the last, and set that so that the check sum stays right (or as wrong as it was)."""
+    """Permute all digits between the first, which stays, and the last, which is set so that the check sum stays right."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    body = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
+    body = F.substring(digits, F.lit(2), F.char_length(digits) - 2)
     return F.element_at(
         F.transform(
             F.array(F.struct(permute_text(body, key).alias("new"), body.alias("old"))),
-            lambda s: _in_format(value, F.concat(s["new"], F.pmod(F.substring(digits, -1, 1).cast("int") + _check_sum(s["old"]) - _check_sum(s["new"]), F.lit(10)).cast("string"))),
+            lambda s: _in_format(value, F.concat(F.substring(digits, 1, 1), s["new"], F.pmod(F.substring(digits, -1, 1).cast("int") + _check_sum(s["old"]) - _check_sum(s["new"]), F.lit(10)).cast("string"))),
         ),
         1,
     )
@@ -124,30 +126,57 @@ def _address(value: Column, key: str) -> Column:
     )
 
 
+def _social(value: Column, key: str) -> Column:
+    """Permute the numbers that can be issued: 898 areas, 99 groups and 9999 serials."""
+    area, group, serial = (F.substring(value, at, size).cast("long") for at, size in ((1, 3), (5, 2), (8, 4)))
+    place = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+    padded = lambda number, size: F.lpad(number.cast("string"), size, "0")
+
+    def written(n: Column) -> Column:
+        new_area = F.floor(n / (99 * 9999)) + 1
+        new_area = new_area + F.when(new_area >= 666, 1).otherwise(0)
+        return F.concat_ws("-", padded(new_area, 3), padded(F.floor(n / 9999) % 99 + 1, 2), padded(n % 9999 + 1, 4))
+
+    return F.element_at(F.transform(F.array(permute_number(place, (898 * 99, 9999), key)), written), 1)
+
+
+def _day(value: Column) -> Column:
+    """The date that a text found by DATE names, or NULL where no calendar has it."""
+    day_first = F.concat_ws("-", value.substr(7, 4), value.substr(4, 2), value.substr(1, 2))
+    return F.try_to_date(F.when(value.substr(5, 1) == "-", value).otherwise(day_first), "yyyy-MM-dd")
+
+
 def _date(value: Column, key: str) -> Column:
-    """Dates that no calendar has, such as 31 April, stay as they are."""
-    year_first = value.substr(5, 1) == "-"
-    iso = F.when(year_first, value).otherwise(F.concat_ws("-", value.substr(7, 4), value.substr(4, 2), value.substr(1, 2)))
-    day = F.try_to_date(iso, "yyyy-MM-dd")
+    year_first, day = value.substr(5, 1) == "-", _day(value)
     moved = F.date_add(F.lit(_FIRST_DAY).cast("date"), permute_number(F.datediff(day, F.lit(_FIRST_DAY).cast("date")).cast("long"), _DAY_FACTORS, key).cast("int"))
     point = value.substr(3, 1)
     day_first = F.concat(F.date_format(moved, "dd"), point, F.date_format(moved, "MM"), point, F.date_format(moved, "yyyy"))
-    written = F.when(year_first, F.date_format(moved, "yyyy-MM-dd")).otherwise(day_first)
-    return F.coalesce(F.when(day.isNotNull(), written), value)
+    return F.when(year_first, F.date_format(moved, "yyyy-MM-dd")).otherwise(day_first)
+
+
+def _is_a(value: Column, pattern: str) -> Column:
+    """Whether the whole value fits a part of PATTERN, whose groups are numbered anew."""
+    return value.rlike("^(?:" + pattern.replace(r"\2", r"\1").replace(r"\3", r"\1") + ")$")
+
+
+def is_valid(value: Column) -> Column:
+    """Whether a value found by PATTERN is what it looks like: a card has the right check digit, a date is in the calendar."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    checked = (_check_sum(F.substring(digits, F.lit(1), F.char_length(digits) - 1)) + F.substring(digits, -1, 1).cast("int")) % 10 == 0
+    return F.when(_is_a(value, DATE), _day(value).isNotNull()).when(_is_a(value, CARD), checked).otherwise(True)
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by PATTERN."""
-    is_a = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    """The pseudonym of one valid value found by PATTERN."""
     name = F.substring_index(value, "@", 1)
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     rest = F.substring(value, F.char_length(country) + 1, F.char_length(value))
-    groups = lambda pattern: pattern.replace(r"\2", r"\1").replace(r"\3", r"\1")
     return (
         F.when(value.contains("@"), F.concat(permute_text(name, key), F.substring(value, F.char_length(name) + 1, F.char_length(value))))
-        .when(is_a(ADDRESS), _address(value, key))
-        .when(is_a(DATE), _date(value, key))
-        .when(is_a(groups(CARD)), _card(value, key))
+        .when(_is_a(value, ADDRESS), _address(value, key))
+        .when(_is_a(value, DATE), _date(value, key))
+        .when(_is_a(value, CARD), _card(value, key))
+        .when(_is_a(value, SOCIAL), _social(value, key))
         .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), F.when(value == F.upper(value), F.upper(permute_text(F.lower(value), key, _shifted_hex))).otherwise(permute_text(F.lower(value), key, _shifted_hex)))
         .otherwise(F.concat(country, permute_text(rest, key)))
     )
@@ -157,14 +186,15 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """Replace e-mail and IP addresses, dates, card, social security and phone numbers, and secret keys in the text.
 
     Adds n_replaced, the number of values replaced; a column of this name is overwritten. All other characters stay as they are. NULL texts stay NULL, with
-    0. Of e-mail addresses the domain stays, of phone numbers the country code. Numbers in other formats stay.
+    0. Of e-mail addresses the domain stays, of phone numbers the country code, of cards the first digit. Numbers in other
+    formats, cards with a wrong check digit and dates that no calendar has stay.
     """
     if not key:
         raise ValueError("a key is needed")
     text = docs[text_col]
     found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
     between = F.split(text, PATTERN, -1)
-    names = F.transform(found, lambda v: pseudonym(v, key))
+    names = F.transform(found, lambda v: F.when(is_valid(v), pseudonym(v, key)).otherwise(v))
     built = F.array_join(F.flatten(F.zip_with(between, names, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    count = F.coalesce(F.regexp_count(text, F.lit(PATTERN)), F.lit(0))
+    count = F.when(text.isNotNull(), F.size(F.filter(found, is_valid))).otherwise(0)
     return docs.withColumns({"n_replaced": count}).withColumn(text_col, F.when(F.col("n_replaced") > 0, built).otherwise(text))
