@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from waypoint.operators import sketches
 from waypoint.operators.ranking import head_rows
 from waypoint.operators.relational import union_all
-from waypoint.plans import aviation, exports, flights, forecast, network, places, quality, rentals, report_loads, traffic
+from waypoint.plans import aviation, exports, flights, forecast, network, places, quality, rates, rentals, report_loads, traffic
 from waypoint.schemas import FLIGHTS, RENTAL_RENAMES, STATE_RENAMES
 from waypoint.session import warehouse_root
 from waypoint.sources.catalog import Warehouse
@@ -509,6 +509,11 @@ def flights_curated_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return aviation_warehouse(spark).save_overwrite(flights.curated_once(raw_movements(spark, data_dir)), "flights_curated_once")
 
 
+def rental_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fair daily rate for every listing, from what other listings cost."""
+    return rates.rental_rate_estimate(raw_listings(spark, data_dir), raw_states(spark, data_dir))
+
+
 def rentals_state_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of listings whose state value is missing or unknown, from their position."""
     return places.recover_states(read_table(spark, data_dir, RENTAL_LISTINGS), read_table(spark, data_dir, US_STATES))
