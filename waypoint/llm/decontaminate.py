@@ -36,14 +36,14 @@ def _words(text: Column) -> Column:
     signs = r"\x00\x01\x03-+\-/:-@\[-`{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F\u3000-\u303F"
     words = F.filter(F.split(marked, rf"(?:[{signs}]++|[.,](?!\d))+"), lambda w: w != "")
     # What is a name inside a sentence is one at its start too. Passing the words through a one-element array works them out once.
-    is_name = lambda w: (F.substring(w, 1, 1) == _MARK) & (F.substring(w, 2, 1) != F.lower(F.substring(w, 2, 1)))
+    is_name = lambda w: (w < "\x03") & (F.substring(w, 2, 1) != F.lower(F.substring(w, 2, 1)))
     known = F.transform(F.array(words), lambda ws: F.struct(ws.alias("words"), F.array_distinct(F.filter(ws, is_name)).alias("names")))
 
     def marked_name(word: Column, names: Column) -> Column:
         name = F.concat(F.lit(_MARK), word)
-        return F.when((F.size(names) > 0) & ~word.between("0", ":") & ~word.between("a", "{") & F.array_contains(names, name), name).otherwise(word)
+        return F.when(~word.between("a", "{") & F.array_contains(names, name), name).otherwise(word)
 
-    return F.element_at(F.transform(known, lambda k: F.transform(k["words"], lambda w: marked_name(w, k["names"]))), 1)
+    return F.element_at(F.transform(known, lambda k: F.when(F.size(k["names"]) == 0, k["words"]).otherwise(F.transform(k["words"], lambda w: marked_name(w, k["names"])))), 1)
 
 
 def _is_slot(word: Column) -> Column:
