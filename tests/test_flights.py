@@ -45,6 +45,45 @@ def test_pair_ends(spark):
     }
 
 
+def test_ends_history_keeps_versions_and_their_span(spark):
+    schema = ENDS + ", aerolinea_nombre string, aeronave string"
+    first = ("1/1/2022", "10:00", "AEP", "COR", "5", "X", None)
+    later = ("1/1/2022", "10:05", "AEP", "COR", "5", "X", "A320")
+    sent = [(1, "Despegue", first), (4, " despegue", first), (5, "DESPEGUE", later), (7, "Despegue", later), (9, "Despegue", first), (2, "Aterrizaje", first), (3, "Sobrevuelo", first), (6, None, later)]
+
+    def history(sent):
+        ends = spark.createDataFrame([(number, 7, kind, *content) for number, kind, content in sent] + [(90, None, "Despegue", *first)], schema)
+        return sorted(((r.movement, r.version, r.from_report, r.until_report, r.reports, r.horautc, r.changed) for r in flights.ends_history(ends.repartition(3)).collect()))
+
+    differing = "horautc,aeronave"
+    expected = [("landing", 1, 2, None, 1, "10:00", None), ("takeoff", 1, 1, 5, 2, "10:00", None), ("takeoff", 2, 5, 9, 2, "10:05", differing), ("takeoff", 3, 9, None, 1, "10:00", differing)]
+    assert history(sent) == expected
+    # The latest content sent once more only adds to its number of reports.
+    assert history(sent + [(12, "Despegue", first)]) == expected[:3] + [("takeoff", 3, 9, None, 2, "10:00", differing)]
+
+
+@pytest.mark.parametrize("shortest, longest", [(60, 240), (0, 0), (5, 7)])
+def test_connections_match_all_pairs(spark, shortest, longest):
+    rng = random.Random(longest)
+    rows = []
+    for _ in range(250):
+        start = 20 * 1440 + rng.randrange(1500)
+        rows.append((rng.choice(["A", "B", "C", "D", None]), rng.choice("ABC"), start, start + rng.choice([20, 60, 90])))
+    at = lambda name: F.timestamp_seconds(F.col(name) * 60)
+    flown = spark.createDataFrame(rows, "departure string, arrival string, t long, l long")
+    result = flights.flight_connections(flown.withColumns({"takeoff_at": at("t"), "landing_at": at("l"), "minutes": F.col("l") - F.col("t")}), shortest, longest)
+    known = [r for r in rows if r[0] and r[0] != r[1]]
+    journeys = {}
+    for a in known:
+        for arrival in "ABC":
+            ends = [b[3] - a[2] for b in known if b[0] == a[1] and b[1] == arrival != a[0] and shortest <= b[2] - a[3] <= longest]
+            if ends:
+                journeys.setdefault((a[0], a[1], arrival), []).append(min(ends))
+    direct = Counter(r[:2] for r in known)
+    assert journeys
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in result.collect()} == {k: (len(v), min(v), direct[k[0], k[2]]) for k, v in journeys.items()}
+
+
 @pytest.mark.parametrize("block", [1440, 60, 7])
 def test_peak_hour_matches_all_windows(spark, block):
     rng = random.Random(block)

@@ -55,6 +55,11 @@ CASES = {
     "airline_passenger_km": (jobs.airline_passenger_km, flights_sql.AIRLINE_PASSENGER_KM_SQL),
     "airline_totals_reconciled": (jobs.airline_totals_reconciled, flights_sql.AIRLINE_TOTALS_RECONCILED_SQL),
     "flights_curated_once": (jobs.flights_curated_once, flights_sql.FLIGHTS_CURATED_ONCE_SQL),
+    "flight_connections": (jobs.flight_connections, flights_sql.FLIGHT_CONNECTIONS_SQL),
+    "flight_ends_history": (jobs.flight_ends_history, flights_sql.FLIGHT_ENDS_HISTORY_SQL),
+    "airport_unusual_days": (jobs.airport_unusual_days, traffic_sql.AIRPORT_UNUSUAL_DAYS_SQL),
+    "rentals_imputed": (jobs.rentals_imputed, rentals_sql.RENTALS_IMPUTED_SQL),
+    "sources_profile": (jobs.sources_profile, quality_sql.SOURCES_PROFILE_SQL),
     "rentals_clean": (jobs.rentals_clean, rentals_sql.RENTALS_CLEAN_SQL),
     "states_clean": (jobs.states_clean, rentals_sql.STATES_CLEAN_SQL),
     "rental_analytics_build": (jobs.rental_analytics_build, rentals_sql.RENTAL_ANALYTICS_BUILD_SQL),

@@ -14,10 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypoint.operators import sketches
+from waypoint.operators import profile, sketches
 from waypoint.operators.ranking import head_rows
 from waypoint.operators.relational import union_all
-from waypoint.plans import aviation, exports, flights, forecast, network, places, quality, rates, rentals, report_loads, traffic
+from waypoint.plans import aviation, exports, flights, forecast, imputation, network, places, quality, rates, rentals, report_loads, traffic
 from waypoint.schemas import FLIGHTS, RENTAL_RENAMES, STATE_RENAMES
 from waypoint.session import warehouse_root
 from waypoint.sources.catalog import Warehouse
@@ -489,6 +489,21 @@ def flights_pair_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.pair_ends(read_table(spark, data_dir, FLIGHT_ENDS))
 
 
+def flight_ends_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each reported flight end, so that figures published before a correction can be reproduced."""
+    return flights.ends_history(read_table(spark, data_dir, FLIGHT_ENDS))
+
+
+def flight_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airports can be reached from which with one change, where, how often and how fast."""
+    return flights.flight_connections(flights_pair_ends(spark, data_dir))
+
+
+def airport_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an airport's traffic was far from its usual: missing reports, strikes, storms, events."""
+    return traffic.airport_unusual_days(curated(spark, data_dir))
+
+
 def airport_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest 60 minutes of each airport, as runway and terminal capacity is planned by."""
     return flights.airport_peak_hour(curated(spark, data_dir))
@@ -514,6 +529,17 @@ def rental_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rental_rate_estimate(raw_listings(spark, data_dir), raw_states(spark, data_dir))
 
 
+def rentals_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analytics rows with missing values filled in from like vehicles; overwrites tables ``rental_analytics`` and ``rentals_imputed``."""
+    return rental_warehouse(spark).save_overwrite(imputation.impute_rentals(rental_analytics_build(spark, data_dir)), "rentals_imputed")
+
+
+def sources_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every column of all raw tables, to look at before a load."""
+    tables = (FLIGHT_MOVEMENTS, FLIGHT_ENDS, AIRPORTS, RENTAL_LISTINGS, US_STATES)
+    return profile.profile_columns({name: read_table(spark, data_dir, name) for name in tables})
+
+
 def rentals_state_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of listings whose state value is missing or unknown, from their position."""
     return places.recover_states(read_table(spark, data_dir, RENTAL_LISTINGS), read_table(spark, data_dir, US_STATES))

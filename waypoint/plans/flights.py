@@ -1,4 +1,4 @@
-"""Reports that go beyond single movements: whole flights, busiest hours, distances and reconciled airlines."""
+"""Reports that go beyond single movements: whole flights and their connections, busiest hours, distances and reconciled airlines."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ from waypoint.schemas import FLIGHT_COLUMNS
 TIME_SHAPE = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 MINUTES_PER_DAY = 1440
 EARTH_RADIUS_KM = 6371.0
+# What a report says about one end of a flight, in the order of the reports' columns.
+END_COLUMNS = ("fecha", "horautc", "aeropuerto", "origen_destino", "aerolinea_nombre", "aeronave", "pasajeros")
 # Legal forms that may end an airline's name.
 LEGAL_FORMS = ("SA", "SRL")
 
@@ -32,6 +34,12 @@ def _instant(minute: Column) -> Column:
     return F.timestamp_seconds(minute * 60)
 
 
+def identified_ends(ends: DataFrame) -> DataFrame:
+    """Reports that name their flight and are of a take-off or landing, with ``kind``: 'despegue' or 'aterrizaje'."""
+    kind = F.lower(F.trim("tipo_de_movimiento"))
+    return ends.filter(F.col("flight_id").isNotNull() & kind.isin("despegue", "aterrizaje")).withColumn("kind", kind)
+
+
 def pair_ends(ends: DataFrame) -> DataFrame:
     """One row per identified flight from the reports of its take-off and its landing.
 
@@ -39,9 +47,8 @@ def pair_ends(ends: DataFrame) -> DataFrame:
     the other one as far as that tells it: the airport, but not the time. Rows without a flight number or of another movement
     type are left out. Both ends are picked in one aggregation, so the reports are shuffled once.
     """
-    kind = F.lower(F.trim("tipo_de_movimiento"))
     report = F.struct("report_id", "aeropuerto", "origen_destino", utc_minute(parse_dmy("fecha"), "horautc").alias("minute"), trunc_int("pasajeros").alias("pasajeros"))
-    known = ends.filter(F.col("flight_id").isNotNull() & kind.isin("despegue", "aterrizaje")).select("flight_id", kind.alias("kind"), report.alias("report"))
+    known = identified_ends(ends).select("flight_id", "kind", report.alias("report"))
     last = lambda name: F.max(F.when(F.col("kind") == name, F.col("report")))
     flights = known.groupBy("flight_id").agg(last("despegue").alias("t"), last("aterrizaje").alias("l"))
     minutes = F.col("l.minute") - F.col("t.minute")
@@ -57,6 +64,60 @@ def pair_ends(ends: DataFrame) -> DataFrame:
     )
 
 
+def ends_history(ends: DataFrame) -> DataFrame:
+    """Every version of each reported flight end, with the span of reports it held for.
+
+    A later report replaces an earlier one whole. Reports in a row that say the same are one version; content that comes back after
+    another is a new one. ``changed`` names the columns that differ from the version before. Only the first report of a version
+    is kept, and its neighbours tell the rest, so the reports are shuffled and sorted once.
+    """
+    movement = F.when(F.col("kind") == "despegue", "takeoff").otherwise("landing")
+    reports = identified_ends(ends).select("flight_id", movement.alias("movement"), "report_id", *END_COLUMNS)
+    end = Window.partitionBy("flight_id", "movement")
+    in_order = end.orderBy("report_id")
+    differing = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(in_order)), c) for c in END_COLUMNS]
+    compared = reports.withColumns(
+        {"position": F.row_number().over(in_order), "total": F.count(F.lit(1)).over(end), "differing": F.concat_ws(",", *differing)}
+    )
+    firsts = compared.filter("position = 1 or differing <> ''")
+    next_position = F.coalesce(F.lead("position").over(in_order), F.col("total") + 1)
+    return firsts.select(
+        "flight_id",
+        "movement",
+        F.row_number().over(in_order).alias("version"),
+        F.col("report_id").alias("from_report"),
+        F.lead("report_id").over(in_order).alias("until_report"),
+        (next_position - F.col("position")).alias("reports"),
+        *END_COLUMNS,
+        F.when(F.col("position") > 1, F.col("differing")).alias("changed"),
+    )
+
+
+def flight_connections(flights: DataFrame, shortest: int = 60, longest: int = 240) -> DataFrame:
+    """Journeys with one change of flight: how many first flights meet an onward one, and the fastest journey.
+
+    ``flights`` are those of :func:`pair_ends`. An onward flight leaves ``shortest`` to ``longest`` minutes after the first one landed, for
+    another airport than the journey's start. Flights that land, or leave, on one route in the same minute are taken together first,
+    and a busy airport's time is cut into blocks. So the pairs compared are bounded by routes and minutes, however many flights there are.
+    Flights without both times, without both airports or back to where they began are left out.
+    """
+    minute = lambda name: (F.unix_seconds(name) / 60).cast("long")
+    known = flights.filter("minutes is not null and departure <> arrival").select("departure", "arrival", minute("takeoff_at").alias("left"), minute("landing_at").alias("landed"))
+    firsts = known.groupBy("departure", F.col("arrival").alias("via"), "landed").agg(F.count(F.lit(1)).alias("n"), F.max("left").alias("left"))
+    onwards = known.groupBy(F.col("departure").alias("via"), "arrival", F.col("left").alias("leaves")).agg(F.min("landed").alias("ends"))
+    block = lambda at: F.floor(at / (longest - shortest + 1))
+    earliest, latest = F.col("landed") + shortest, F.col("landed") + longest
+    waiting = firsts.withColumn("block", F.explode(F.sequence(block(earliest), block(latest))))
+    met = waiting.join(onwards.withColumn("block", block(F.col("leaves"))), ["via", "block"])
+    met = met.filter(F.col("leaves").between(earliest, latest) & (F.col("departure") != F.col("arrival")))
+    # The same first flights may meet several onward ones: count them once.
+    journeys = met.groupBy("departure", "via", "arrival", "landed").agg(F.max("n").alias("n"), (F.min("ends") - F.max("left")).alias("minutes"))
+    routes = journeys.groupBy("departure", "via", "arrival").agg(F.sum("n").alias("connections"), F.min("minutes").cast("int").alias("fastest_minutes"))
+    direct = known.groupBy("departure", "arrival").agg(F.count(F.lit(1)).alias("direct_flights"))
+    joined = routes.join(direct, ["departure", "arrival"], "left")
+    return joined.select("departure", "via", "arrival", "connections", "fastest_minutes", F.coalesce("direct_flights", F.lit(0)).alias("direct_flights"))
+
+
 def airport_peak_hour(curated: DataFrame, minutes: int = 60, block: int = MINUTES_PER_DAY) -> DataFrame:
     """The most movements each airport had within ``minutes`` minutes, and the first movement from which on it had them.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from waypoint.plans.flights import END_COLUMNS
 from waypoint.plans.aviation_sql import MOVEMENTS_WITH, TEXT_COLUMNS, dmy_date, fold, to_double, trunc_int
 
 
@@ -31,6 +32,45 @@ SELECT coalesce(t.flight_id, l.flight_id) AS flight_id,
 FROM t FULL JOIN l ON t.flight_id = l.flight_id
 """
 
+FLIGHT_ENDS_HISTORY_SQL = """
+WITH ends AS (
+    SELECT flight_id, CASE lower(trim(tipo_de_movimiento)) WHEN 'despegue' THEN 'takeoff' ELSE 'landing' END AS movement, report_id,
+           {columns}, row({columns}) AS content
+    FROM flight_ends
+    WHERE flight_id IS NOT NULL AND lower(trim(tipo_de_movimiento)) IN ('despegue', 'aterrizaje')
+), marked AS (
+    SELECT *, CASE WHEN content IS DISTINCT FROM lag(content) OVER w OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS starts
+    FROM ends WINDOW w AS (PARTITION BY flight_id, movement ORDER BY report_id)
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY flight_id, movement ORDER BY report_id) AS version FROM marked
+), versions AS (
+    SELECT flight_id, movement, CAST(version AS INTEGER) AS version, min(report_id) AS from_report, count(*) AS reports, {columns}
+    FROM numbered GROUP BY ALL
+)
+SELECT v.flight_id, v.movement, v.version, v.from_report, n.from_report AS until_report, v.reports, {own},
+       CASE WHEN v.version > 1 THEN concat_ws(',', {changed}) END AS changed
+FROM versions v
+LEFT JOIN versions n ON n.flight_id = v.flight_id AND n.movement = v.movement AND n.version = v.version + 1
+LEFT JOIN versions p ON p.flight_id = v.flight_id AND p.movement = v.movement AND p.version = v.version - 1
+""".format(
+    columns=", ".join(END_COLUMNS),
+    own=", ".join(f"v.{c}" for c in END_COLUMNS),
+    changed=", ".join(f"CASE WHEN v.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in END_COLUMNS),
+)
+
+FLIGHT_CONNECTIONS_SQL = f"""
+WITH flights AS (
+    SELECT * FROM ({FLIGHTS_PAIR_ENDS_SQL}) WHERE minutes IS NOT NULL AND departure <> arrival
+), journeys AS (
+    SELECT a.departure, a.arrival AS via, b.arrival, a.flight_id, min(date_diff('minute', a.takeoff_at, b.landing_at)) AS minutes
+    FROM flights a JOIN flights b ON b.departure = a.arrival AND b.arrival <> a.departure
+     AND b.takeoff_at BETWEEN a.landing_at + INTERVAL 60 MINUTE AND a.landing_at + INTERVAL 240 MINUTE
+    GROUP BY ALL
+), direct AS (SELECT departure, arrival, count(*) AS n FROM flights GROUP BY ALL)
+SELECT departure, via, arrival, count(*) AS connections, CAST(min(minutes) AS INTEGER) AS fastest_minutes, coalesce(any_value(n), 0) AS direct_flights
+FROM journeys LEFT JOIN direct USING (departure, arrival) GROUP BY departure, via, arrival
+"""
+
 AIRPORT_PEAK_HOUR_SQL = MOVEMENTS_WITH + f"""
 , timed AS (
     SELECT upper(trim(aeropuerto)) AS airport, {instant('fecha', 'horautc')} AS start FROM curated

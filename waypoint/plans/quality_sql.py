@@ -82,3 +82,32 @@ FROM usage
 WHERE code NOT IN (SELECT iata FROM airports WHERE iata IS NOT NULL)
 GROUP BY 1, 2
 """
+
+
+def _cells(table: str, typed: tuple[str, ...] = ()) -> str:
+    """Every cell of ``table`` as text, with the number it is ordered by for the ``typed`` columns."""
+    texts = f"SELECT * EXCLUDE ({', '.join(typed)}) FROM {table}" if typed else f"SELECT * FROM {table}"
+    cells = [f"SELECT '{table}' AS table_name, column_name, true AS is_text, 0 AS ord, v FROM ({texts}) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))"]
+    for c in typed:
+        order, shown = (f"epoch_us({c})", f"strftime({c}, '%Y-%m-%d %H:%M:%S')") if c == "received_at" else (c, f"CAST({c} AS VARCHAR)")
+        cells.append(f"SELECT '{table}', '{c}', false, {order}, {shown} FROM {table}")
+    return " UNION ALL ".join(cells)
+
+
+SOURCES_PROFILE_SQL = f"""
+WITH cells AS (
+    {_cells('flight_movements', ('received_at',))} UNION ALL {_cells('flight_ends', ('report_id', 'flight_id'))}
+    UNION ALL {_cells('airports')} UNION ALL {_cells('rental_listings')} UNION ALL {_cells('us_states')}
+), counted AS (
+    SELECT table_name, column_name, is_text, ord, v, count(*) AS n FROM cells GROUP BY ALL
+)
+SELECT table_name, column_name, CAST(sum(n) AS BIGINT) AS rows, CAST(coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS BIGINT) AS nulls,
+       CASE WHEN is_text THEN CAST(coalesce(sum(n) FILTER (WHERE trim(v, ' ') = ''), 0) AS BIGINT) END AS blanks,
+       CASE WHEN is_text THEN CAST(coalesce(sum(n) FILTER (WHERE regexp_full_match(v, '-?[0-9]+([.][0-9]+)?')), 0) AS BIGINT) END AS numbers,
+       count(v) AS distinct_values,
+       first(v ORDER BY ord, v) FILTER (WHERE v IS NOT NULL) AS min_value,
+       first(v ORDER BY ord DESC, v DESC) FILTER (WHERE v IS NOT NULL) AS max_value,
+       first(v ORDER BY n DESC, ord, v) FILTER (WHERE v IS NOT NULL) AS top_value,
+       coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0) AS top_rows
+FROM counted GROUP BY table_name, column_name, is_text
+"""

@@ -179,3 +179,31 @@ SELECT source, position, raw_name,
            WHEN 'usps_state_abbreviation' THEN 'state_abbr' ELSE raw_name END AS new_name
 FROM cols
 """
+
+
+def _usual(value: str, name: str, keys: str, source: str) -> str:
+    """A table of the usual value per ``keys``: ``value`` picks it from n values and their counts."""
+    return f"{source}_{name} AS (SELECT {keys + ', ' if keys else ''}{value} AS v FROM given WHERE {name} IS NOT NULL {'GROUP BY ' + keys if keys else ''})"
+
+
+_MIDDLE = "list_sort(list({0}))[CAST(ceil(count({0}) / 2.0) AS INTEGER)]"
+_COMMONEST = "list_sort(list_transform(map_entries(histogram({0})), lambda e: {{'n': -CAST(e.value AS BIGINT), 'v': e.key}}))[1].v"
+_PICKED = {"fueltype": _COMMONEST, "reviewcount": _MIDDLE, "year": _MIDDLE}
+_KEYS = {"model": "make, model", "make": "make", "every": ""}
+_JOINS = {"model": "g.make = {0}.make AND g.model = {0}.model", "make": "g.make = {0}.make", "every": "true"}
+
+RENTALS_IMPUTED_SQL = (
+    RENTALS_WITH
+    + ", given AS (SELECT * REPLACE (nullif(fueltype, '') AS fueltype) FROM analytics), "
+    + ", ".join(_usual(pick.format(name), name, keys, source) for name, pick in _PICKED.items() for source, keys in _KEYS.items())
+    + " SELECT g.* REPLACE ("
+    + ", ".join(f"coalesce(g.{name}, model_{name}.v, make_{name}.v, every_{name}.v) AS {name}" for name in _PICKED)
+    + "), "
+    + ", ".join(
+        f"CASE WHEN g.{name} IS NOT NULL THEN 'given' WHEN model_{name}.v IS NOT NULL THEN 'model' WHEN make_{name}.v IS NOT NULL THEN 'make' "
+        f"WHEN every_{name}.v IS NOT NULL THEN 'all' END AS {name}_from"
+        for name in _PICKED
+    )
+    + " FROM given g "
+    + " ".join(f"LEFT JOIN {source}_{name} ON {on.format(f'{source}_{name}')}" for name in _PICKED for source, on in _JOINS.items())
+)

@@ -21,6 +21,22 @@ SELECT month, aerolinea_nombre, total_pasajeros,
 FROM totals
 """
 
+AIRPORT_UNUSUAL_DAYS_SQL = MOVEMENTS_WITH + """
+, moved AS (SELECT upper(trim(aeropuerto)) AS airport, fecha FROM curated WHERE aeropuerto IS NOT NULL)
+, days AS (
+    SELECT airport, CAST(day AS DATE) AS fecha
+    FROM (SELECT DISTINCT airport FROM moved), generate_series(DATE '2021-01-01', DATE '2022-06-30', INTERVAL 1 DAY) AS s(day)
+), daily AS (
+    SELECT d.airport, d.fecha, count(m.fecha) AS movements
+    FROM days d LEFT JOIN moved m ON m.airport = d.airport AND m.fecha = d.fecha GROUP BY ALL
+), compared AS (
+    SELECT d.airport, d.fecha, d.movements, median(o.movements) AS usual
+    FROM daily d JOIN daily o ON o.airport = d.airport AND abs(o.fecha - d.fecha) IN (7, 14, 21, 28) GROUP BY ALL
+)
+SELECT airport, fecha, movements, CAST(usual AS DOUBLE) AS usual FROM compared
+WHERE (movements - usual) * (movements - usual) >= CASE WHEN usual < 1 THEN 9 ELSE 9 * usual END
+"""
+
 AIRPORT_TRAFFIC_SQL = MOVEMENTS_WITH + """
 , names AS (
     SELECT aeropuerto, min(denominacion) AS denominacion, arg_min(provincia, denominacion) AS provincia
