@@ -103,3 +103,17 @@ def test_forecast_held_out_accuracy_on_real_history(spark):
     naive_pairs = [(naive.get(k[0], 0), v) for k, v in held.items()]
     naive_error = sum(abs(f - a) for f, a in naive_pairs) / sum(a for _, a in naive_pairs)
     assert error <= max(0.25, 1.5 * naive_error)
+
+
+def test_forecast_states_its_error_on_the_latest_months(spark):
+    # Made-up histories: a straight line but for its last month, and one too short to hold months out.
+    totals = [100 + 10 * i for i in range(14)] + [300]
+    rows = monthly_passenger_forecast(_history(spark, {"LONG": totals}).unionByName(_history(spark, {"SHORT": [5, 6]}, dt.date(2022, 2, 1)))).collect()
+    errors = {r.aerolinea_nombre: (r.held_out_pasajeros, r.held_out_off, r.last_year_off) for r in rows}
+    assert errors == {"LONG": (220 + 230 + 300, 60, 120 + 120 + 180), "SHORT": (11, None, None)}
+
+
+def test_forecast_beats_last_years_value(spark):
+    rows = monthly_passenger_forecast(jobs.curated(spark, data_dir("sf0.01"))).dropDuplicates(["aerolinea_nombre"]).dropna(subset=["held_out_off", "last_year_off"])
+    flown, off, last_year = rows.agg(F.sum("held_out_pasajeros"), F.sum("held_out_off"), F.sum("last_year_off")).first()
+    assert off / flown < 0.15 < last_year / flown
