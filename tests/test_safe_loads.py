@@ -9,12 +9,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.test_streaming import land, movement
 from waypoint.plans import aviation, rentals
+from waypoint.plans.exports import store_in_declared_table
 from waypoint.schemas import FLIGHTS
 from waypoint.sources.catalog import Warehouse
-from waypoint.sources.files import csv_scan_header
+from waypoint.sources.files import csv_scan_header, csv_scan_typed
 from waypoint.streaming import reports
 
 
@@ -34,6 +36,27 @@ def test_failed_overwrite_keeps_the_old_rows(spark, warehouse):
     assert warehouse.table("t").count() == 3
 
 
+def test_failed_write_keeps_a_declared_tables_rows(spark, warehouse):
+    ids = StructType().add("id", "long")
+    store_in_declared_table(spark.range(5), warehouse, "d", ids)
+    with pytest.raises(Exception):
+        store_in_declared_table(spark.range(9).select(F.when(F.col("id") == 7, F.raise_error(F.lit("bad row"))).otherwise(F.col("id")).alias("id")), warehouse, "d", ids)
+    assert warehouse.table("d").count() == 5
+    assert store_in_declared_table(warehouse.table("d").filter("id > 2"), warehouse, "d", ids).count() == 2
+
+
+def test_typed_scan_of_malformed_and_uneven_lines(spark, tmp_path):
+    # Made-up lines: a bad number, a bad date, a missing and an extra field, empty and quoted empty text.
+    lines = ["n;day;name", "1;2022-01-02;a", "x;2022-01-02;b", "3;soon;c", "4;2022-01-02", "5;2022-01-02;e;extra", '6;;""', "7;2022-01-02;"]
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
+    schema = StructType().add("n", "integer").add("day", "date").add("title", "string")
+    day = dt.date(2022, 1, 2)
+    expected = [(1, day, "a"), (None, day, "b"), (3, None, "c"), (4, day, None), (5, day, "e"), (6, None, ""), (7, day, None)]
+    rows = csv_scan_typed(spark, str(tmp_path), schema)
+    assert list(map(tuple, rows.collect())) == expected
+    assert rows.filter("n > 4").count() == 3
+
+
 def test_two_overwrites_at_once_leave_one_of_them(spark, warehouse):
     warehouse.save_overwrite(spark.range(1), "t")
     with ThreadPoolExecutor(4) as pool:

@@ -23,10 +23,9 @@ def export_round_trip(df: DataFrame, folder: str, sep: str = ";") -> DataFrame:
 def store_in_declared_table(df: DataFrame, warehouse: Warehouse, table: str, schema: StructType) -> DataFrame:
     """Declare ``table`` over its own folder (if missing), store ``df`` there, read it back.
 
-    Declaring again changes nothing; the rows are conformed to the declared types first.
+    Declaring again changes nothing; the rows are conformed to the declared types first. The table moves to them
+    once all are written, so a failed write leaves the earlier rows.
     """
     warehouse.declare(table, schema)
-    conform_schema(df, schema).write.mode("overwrite").parquet(warehouse.location(table))
-    spark = df.sparkSession
-    spark.catalog.refreshTable(warehouse.qualified(table))
+    warehouse.save_overwrite(conform_schema(df, schema), table)
     return warehouse.table(table)
