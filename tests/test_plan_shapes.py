@@ -8,6 +8,9 @@ import pytest
 
 from tests.conftest import data_dir
 from waypoint import jobs, operator_jobs
+from waypoint.plans import flights as plans
+from waypoint.plans.quality import resent_movements
+from waypoint.schemas import RAW_MOVEMENTS
 
 # Jobs that write tables, files or run loops first; their returned frame reads stored data.
 _HELPERS = {
@@ -42,3 +45,13 @@ def test_grouped_reports_aggregate_before_the_shuffle(spark):
     for name in ("top_airlines", "monthly_passengers_by_airline", "repeated_movements", "avg_reviews_by_fuel"):
         plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "partial_" in plan, name
+
+
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_connections_never_shuffle_pairs_of_flights(spark):
+    flights = spark.createDataFrame([], "departure string, arrival string, takeoff_at timestamp, landing_at timestamp, minutes int")
+    assert not [line for line in _shuffles(plans.flight_connections(flights)) if "landed" in line]

@@ -98,20 +98,24 @@ def flight_connections(flights: DataFrame, shortest: int = 60, longest: int = 24
 
     ``flights`` are those of :func:`pair_ends`. An onward flight leaves ``shortest`` to ``longest`` minutes after the first one landed, for
     another airport than the journey's start. Flights that land, or leave, on one route in the same minute are taken together first,
-    and a busy airport's time is cut into blocks. So the pairs compared are bounded by routes and minutes, however many flights there are.
+    and a busy airport's time is cut into blocks. Each block lists the onward flights that its landings may meet, sorted by where they
+    go. A first flight looks them up there, so pairs of flights are neither stored nor shuffled, only flights and totals of routes.
     Flights without both times, without both airports or back to where they began are left out.
     """
     minute = lambda name: (F.unix_seconds(name) / 60).cast("long")
     known = flights.filter("minutes is not null and departure <> arrival").select("departure", "arrival", minute("takeoff_at").alias("left"), minute("landing_at").alias("landed"))
-    firsts = known.groupBy("departure", F.col("arrival").alias("via"), "landed").agg(F.count(F.lit(1)).alias("n"), F.max("left").alias("left"))
-    onwards = known.groupBy(F.col("departure").alias("via"), "arrival", F.col("left").alias("leaves")).agg(F.min("landed").alias("ends"))
     block = lambda at: F.floor(at / (longest - shortest + 1))
-    earliest, latest = F.col("landed") + shortest, F.col("landed") + longest
-    waiting = firsts.withColumn("block", F.explode(F.sequence(block(earliest), block(latest))))
-    met = waiting.join(onwards.withColumn("block", block(F.col("leaves"))), ["via", "block"])
-    met = met.filter(F.col("leaves").between(earliest, latest) & (F.col("departure") != F.col("arrival")))
-    # The same first flights may meet several onward ones: count them once.
-    journeys = met.groupBy("departure", "via", "arrival", "landed").agg(F.max("n").alias("n"), (F.min("ends") - F.max("left")).alias("minutes"))
+    landings = known.select("departure", F.col("arrival").alias("via"), "landed", "left", block(F.col("landed")).alias("block")).repartition("via", "block")
+    firsts = landings.groupBy("via", "block", "departure", "landed").agg(F.count(F.lit(1)).alias("n"), F.max("left").alias("left"))
+    met_by = F.explode(F.sequence(block(F.col("left") - longest), block(F.col("left") - shortest)))
+    takeoffs = known.select(F.col("departure").alias("via"), "arrival", F.col("left").alias("leaves"), F.col("landed").alias("ends"), met_by.alias("block")).repartition("via", "block")
+    onwards = takeoffs.groupBy("via", "block", "arrival", "leaves").agg(F.min("ends").alias("ends"))
+    lists = onwards.groupBy("via", "block").agg(F.sort_array(F.collect_list(F.struct("arrival", "ends", "leaves"))).alias("onwards"))
+    in_time = lambda o: o["leaves"].between(F.col("landed") + shortest, F.col("landed") + longest) & (o["arrival"] != F.col("departure"))
+    met = firsts.join(lists, ["via", "block"]).withColumn("onwards", F.filter("onwards", in_time))
+    # The same first flights may meet several onward ones to an airport: the first in the list ends earliest.
+    earliest = F.filter("onwards", lambda o, i: (i == 0) | (o["arrival"] != F.get("onwards", i - 1)["arrival"]))
+    journeys = met.select("departure", "via", "n", "left", F.explode(earliest).alias("o")).select("departure", "via", "o.arrival", "n", (F.col("o.ends") - F.col("left")).alias("minutes"))
     routes = journeys.groupBy("departure", "via", "arrival").agg(F.sum("n").alias("connections"), F.min("minutes").cast("int").alias("fastest_minutes"))
     direct = known.groupBy("departure", "arrival").agg(F.count(F.lit(1)).alias("direct_flights"))
     joined = routes.join(direct, ["departure", "arrival"], "left")
