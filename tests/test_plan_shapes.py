@@ -55,3 +55,9 @@ def _shuffles(df) -> list[str]:
 def test_connections_never_shuffle_pairs_of_flights(spark):
     flights = spark.createDataFrame([], "departure string, arrival string, takeoff_at timestamp, landing_at timestamp, minutes int")
     assert not [line for line in _shuffles(plans.flight_connections(flights)) if "landed" in line]
+
+
+def test_copies_are_added_up_after_the_shuffle(spark):
+    plan = plans.curated_once(spark.createDataFrame([], RAW_MOVEMENTS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Aggregate" not in plan.partition("Exchange hashpartitioning")[2]

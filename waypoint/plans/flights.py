@@ -194,6 +194,6 @@ def curated_once(raw: DataFrame) -> DataFrame:
 
     Rows are equal when all columns of a curated movement are, NULL counting as equal to NULL.
     """
-    rows = curate_flights(load_flights(raw, keep=["received_at", "source_file"]))
+    rows = curate_flights(load_flights(raw, keep=["received_at", "source_file"])).repartition(*FLIGHT_COLUMNS)
     first = F.min(F.struct("received_at", "source_file"))["source_file"]
     return rows.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"), first.alias("first_file"))
