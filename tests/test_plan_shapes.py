@@ -57,6 +57,11 @@ def test_connections_never_shuffle_pairs_of_flights(spark):
     assert not [line for line in _shuffles(plans.flight_connections(flights)) if "landed" in line]
 
 
+def test_resent_rows_are_shuffled_once(spark):
+    raw = spark.createDataFrame([], RAW_MOVEMENTS)
+    assert len(_shuffles(resent_movements(raw))) == 1
+
+
 def test_copies_are_added_up_after_the_shuffle(spark):
     plan = plans.curated_once(spark.createDataFrame([], RAW_MOVEMENTS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1

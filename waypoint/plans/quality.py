@@ -120,9 +120,10 @@ def resent_movements(raw: DataFrame) -> DataFrame:
     """Report rows delivered in two or more files: the number of files and the first one.
 
     First per (row, file), then per row: ``first_file`` is the file that arrived first,
-    ties by name.
+    ties by name. Rows are dealt out by their report columns, which serves both steps, so
+    they are shuffled once.
     """
-    per_file = raw.groupBy(*REPORT_COLUMNS, "source_file").agg(F.min("received_at").alias("received_at"))
+    per_file = raw.repartition(*REPORT_COLUMNS).groupBy(*REPORT_COLUMNS, "source_file").agg(F.min("received_at").alias("received_at"))
     first = F.min(F.struct("received_at", "source_file"))
     return (
         per_file.groupBy(*REPORT_COLUMNS)
