@@ -14,6 +14,7 @@ from waypoint.plans import aviation, rentals
 from waypoint.plans.exports import export_round_trip, store_in_declared_table
 from waypoint.plans.report_loads import load_reports
 from waypoint.schemas import AIRPORT_COLUMNS, FLIGHTS
+from waypoint.sources import files
 from waypoint.sources.catalog import Warehouse, create_external_table
 from waypoint.sources.files import write_delimited
 from waypoint.sources.landing import Source, land_raw
@@ -239,3 +240,13 @@ def test_quarantine_loads_only_good_rows(spark):
     stored = jobs.aviation_warehouse(spark, "aviation_checked").table("flights")
     assert_same_rows(stored.collect(), aviation.load_flights(good).collect(), "good rows loaded")
     assert bad.count() + good.count() == jobs.raw_movements(spark, folder).count()
+
+
+def test_a_report_is_not_scattered_over_files(spark, scratch):
+    rows = [("1/1/2021", "5", f"r{i % 2}.csv") for i in range(40)]
+    df = spark.createDataFrame(rows, "fecha string, pasajeros string, source_file string").repartition(4)
+    missing = [c for c in FLIGHTS.fieldNames() if c not in df.columns]
+    root = fresh(scratch, "gathered")
+    load_reports(df.withColumns({c: F.lit("x") for c in missing}), Warehouse(spark, root, "gathered_reports"))
+    for name in ("r0.csv", "r1.csv"):
+        assert len([f for f in os.listdir(f"{root}/gathered_reports/flights/source_file={name}") if f.endswith(".parquet")]) == 1

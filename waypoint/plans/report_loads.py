@@ -28,13 +28,16 @@ def load_reports(raw: DataFrame, warehouse: Warehouse, files: Sequence[str] | No
     """Load the given report files (all files in ``raw`` when None) into ``table``.
 
     Rows follow the flights load rules; ``source_file`` is kept as the partition column.
+    Rows of one report are brought together before they are written, a large report in several
+    parts: a task sorts only its part, and a report is not scattered over a file from every task.
     Returns the whole stored table.
     """
     if files is not None:
         raw = raw.filter(F.col(FILE_COLUMN).isin(list(files)))
     rows = conform_schema(load_flights(raw, keep=[FILE_COLUMN]), FLIGHTS_BY_REPORT)
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", FILE_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(FILE_COLUMN)
         .parquet(warehouse.location(table))
