@@ -242,6 +242,14 @@ def test_quarantine_loads_only_good_rows(spark):
     assert bad.count() + good.count() == jobs.raw_movements(spark, folder).count()
 
 
+def test_exported_text_is_cut_into_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 3)
+    df = spark.range(10).select(F.concat(F.lit("line\n"), "id").alias("t")).coalesce(1)
+    folder = fresh(scratch, "cut")
+    assert_same_rows(export_round_trip(df, folder).collect(), df.collect(), "cut export")
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 4
+
+
 def test_a_report_is_not_scattered_over_files(spark, scratch):
     rows = [("1/1/2021", "5", f"r{i % 2}.csv") for i in range(40)]
     df = spark.createDataFrame(rows, "fecha string, pasajeros string, source_file string").repartition(4)
