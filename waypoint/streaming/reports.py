@@ -217,13 +217,13 @@ def _renew_shares(store_dir: str) -> AfterBatch:
     return renew
 
 
-def airline_month_share_stream(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+def airline_month_share_stream(spark: SparkSession, landing_dir: str, store_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Each named airline's passengers and share of its month's passengers, kept current.
 
     A report changes the shares of every airline in the months it touches, so each batch writes those months anew and whole;
     what counts for a month is the last batch that wrote it. Shares are NULL in a month without passengers.
     """
-    curated = curate_flights(load_flights(report_stream(spark, landing_dir, FILES_PER_BATCH)))
+    curated = curate_flights(load_flights(report_stream(spark, landing_dir, files_per_batch)))
     counts = monthly_passengers_by_airline(curated.filter(F.col("aerolinea_nombre").isNotNull()))
     totals = _run_counts(spark, counts, store_dir, ["month", "aerolinea_nombre"], _renew_shares(store_dir))
     if not folder_exists(spark, f"{store_dir}/shares"):
