@@ -195,9 +195,9 @@ def daily_movements_stream(spark: SparkSession, landing_dir: str, store_dir: str
     )
 
 
-def airline_month_stream(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+def airline_month_stream(spark: SparkSession, landing_dir: str, store_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Monthly passenger totals per airline (NULL airline its own group), kept current."""
-    curated = curate_flights(load_flights(report_stream(spark, landing_dir, FILES_PER_BATCH)))
+    curated = curate_flights(load_flights(report_stream(spark, landing_dir, files_per_batch)))
     counts = monthly_passengers_by_airline(curated)
     return _run_counts(spark, counts, store_dir, ["month", "aerolinea_nombre"]).select(
         "month", "aerolinea_nombre", "movements", "total_pasajeros"
