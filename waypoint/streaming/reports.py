@@ -182,13 +182,13 @@ def _run_counts(
     return current_counts(spark, store_dir, keys)
 
 
-def daily_movements_stream(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
+def daily_movements_stream(spark: SparkSession, landing_dir: str, store_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-day, per-airport domestic counts kept current as reports arrive.
 
     State holds one row per (day, airport) seen, so a late report updates its own day
     however late it arrives; each batch stores only the days it changed.
     """
-    curated = curate_flights(load_flights(report_stream(spark, landing_dir, FILES_PER_BATCH)))
+    curated = curate_flights(load_flights(report_stream(spark, landing_dir, files_per_batch)))
     counts = daily_airport_movements(curated)
     return _run_counts(spark, counts, store_dir, ["fecha", "aeropuerto"]).select(
         "fecha", "aeropuerto", "takeoffs", "landings", "movements", "total_pasajeros"
