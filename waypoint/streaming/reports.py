@@ -260,7 +260,7 @@ def _close_days(store_dir: str, allowance_days: int) -> AfterBatch:
 
 
 def daily_movements_with_lateness(
-    spark: SparkSession, landing_dir: str, store_dir: str, allowance_days: int = 45
+    spark: SparkSession, landing_dir: str, store_dir: str, allowance_days: int = 45, files_per_batch: int = 1
 ) -> DataFrame:
     """Daily domestic movements: those that arrived within the allowance, and those that came too late.
 
@@ -271,7 +271,7 @@ def daily_movements_with_lateness(
     again only when late rows arrive. The result has all days, those still open with the rows received so far.
     """
     on_time = F.unix_micros("received_at") < _closes(allowance_days)
-    rows = load_flights(report_stream(spark, landing_dir), LOAD_START, LOAD_END, keep=["received_at"]).filter(is_domestic())
+    rows = load_flights(report_stream(spark, landing_dir, files_per_batch), LOAD_START, LOAD_END, keep=["received_at"]).filter(is_domestic())
     counts = rows.groupBy("fecha").agg(
         F.count_if(on_time).alias("movements"), F.count_if(~on_time).alias("dropped_late"), F.max(F.unix_micros("received_at")).alias("last_arrival")
     )
