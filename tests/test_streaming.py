@@ -139,3 +139,13 @@ def test_lateness_splits_on_time_and_late_rows(spark, scratch):
         2: [("2021-01-05", 1, 1), ("2021-02-07", 1, 0)],
         3: [("2021-01-05", 1, 2), ("2021-03-09", 2, 0)],
     }
+
+
+def test_files_of_large_reports_load_side_by_side(spark, scratch):
+    base = run_dir(scratch, "parts")
+    land(spark, f"{base}/landing", REPORTS)
+    wh = Warehouse(spark, base, os.path.basename(base).replace("-", "_"))
+    query = reports.start_incremental_load(spark, f"{base}/landing", wh, f"{base}/checkpoint", files_per_batch=2)
+    query.awaitTermination()
+    sizes = [len(rows) for _, _, rows in REPORTS]
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [sizes[0] + sizes[1], sizes[2] + sizes[3]]

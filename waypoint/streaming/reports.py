@@ -55,10 +55,12 @@ def _run(query: StreamingQuery) -> None:
 
 
 def start_incremental_load(
-    spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, table: str = "flights"
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, table: str = "flights", files_per_batch: int = 1
 ) -> StreamingQuery:
     """Append each arriving report's loaded rows to ``table`` (flights load rules).
 
+    Where large reports land in several files each, ``files_per_batch`` lets them be loaded side by side.
+
     Runs until the reports present now are loaded (``availableNow``); start it again
     later with the same ``checkpoint`` to load reports that arrived meanwhile. A table that was loaded with another checkpoint is refused:
     its folder already lists the first batches as done, so they would be left out.
@@ -66,7 +68,7 @@ def start_incremental_load(
     warehouse.declare(table, FLIGHTS)
     if folder_exists(spark, f"{warehouse.location(table)}/_spark_metadata") and not folder_exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(f"table {table} was loaded with another checkpoint than {checkpoint}")
-    rows = load_flights(report_stream(spark, landing_dir))
+    rows = load_flights(report_stream(spark, landing_dir, files_per_batch))
     return (
         rows.writeStream.format("parquet")
         .option("path", warehouse.location(table))
@@ -77,10 +79,10 @@ def start_incremental_load(
 
 
 def incremental_load(
-    spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, table: str = "flights"
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, table: str = "flights", files_per_batch: int = 1
 ) -> DataFrame:
     """Load all reports present in ``landing_dir`` that earlier runs have not loaded; returns the table."""
-    _run(start_incremental_load(spark, landing_dir, warehouse, checkpoint, table))
+    _run(start_incremental_load(spark, landing_dir, warehouse, checkpoint, table, files_per_batch))
     return spark.read.schema(FLIGHTS).parquet(warehouse.location(table))
 
 
