@@ -2,7 +2,7 @@
 
 import random
 
-from waypoint.plans.rates import estimate_errors, rental_rate_estimate
+from waypoint.plans.rates import GROUPS, add_group_means, estimate_errors, rental_rate_estimate
 
 COLUMNS = (
     "fuel_type string, rating string, renter_trips_taken string, review_count string, location_city string, location_country string, "
@@ -53,3 +53,13 @@ def test_odd_listings(spark):
     unpriced = rental_rate_estimate(raw.limit(4), us_states(spark)).collect()
     assert len(unpriced) == 4 and all(r["fair_rate"] is r["above_fair"] is r["model_rate"] is None for r in unpriced)
     assert rental_rate_estimate(raw.limit(0), us_states(spark)).count() == 0
+
+
+def test_group_means_read_the_listings_once_each(spark):
+    rows = [(i % 5, f"m{i % 3}", float(i)) for i in range(20)]
+    listings = spark.createDataFrame(rows, "fold int, model string, log_rate double").selectExpr(
+        "*", "'a' make", "'car' type", "'gas' fuel_type", "'town' city", "'ca' state_name"
+    )
+    plan = add_group_means(listings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == len(GROUPS)
+    assert plan.count("strategy=broadcast") == len(GROUPS)

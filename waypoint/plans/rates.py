@@ -21,6 +21,8 @@ FOLDS = 5
 PRIOR_LISTINGS = 5
 #: What listings are grouped by; each group's mean rate is a column of the fit.
 GROUPS = {"make": ["make"], "model": ["make", "model"], "type": ["type"], "fuel": ["fuel_type"], "city": ["city", "state_name"], "state": ["state_name"]}
+#: Up to so many groups, their means are sent to every task, so that no task gets all listings of a common make or state.
+SENT_GROUPS = 1_000_000
 #: Years and ratings are measured from here, which keeps the sums small.
 _YEAR, _RATING = 2015, 5
 #: Holds the weights of group means near 0 where the groups' means hardly differ.
@@ -51,21 +53,28 @@ def _outside(fold: int, value: Column) -> Column:
 
 
 def add_group_means(listings: DataFrame) -> DataFrame:
-    """Add mean_<group>, the mean log_rate of the group's listings in other folds, drawn to the mean of all, and mean_all."""
+    """Add mean_<group>, the mean log_rate of the group's listings in other folds, drawn to the mean of all, and mean_all.
+
+    Every group's means come from the listings themselves, not from those that other means were joined to.
+    """
     counted = F.col("log_rate").isNotNull().cast("int")
-    overall = listings.agg(*[(_outside(k, F.col("log_rate")) / _outside(k, counted)).alias(str(k)) for k in range(FOLDS)]).first()
+    # A missing value is a group of its own.
+    keys = {group: F.to_json(F.struct(*columns)) for group, columns in GROUPS.items()}
+    overall = [(_outside(k, F.col("log_rate")) / _outside(k, counted)).alias(str(k)) for k in range(FOLDS)]
+    found = listings.agg(*overall, *[F.approx_count_distinct(key).alias(group) for group, key in keys.items()]).first()
     of_fold = lambda values: F.element_at(values, F.col("fold") + 1)
-    every = [F.lit(mean).cast("double") for mean in overall]
-    for group, columns in GROUPS.items():
-        # A missing value is a group of its own.
-        key = F.to_json(F.struct(*columns))
-        means = [
-            (F.coalesce(_outside(k, F.col("log_rate")), F.lit(0.0)) + PRIOR_LISTINGS * every[k]) / (F.coalesce(_outside(k, counted), F.lit(0)) + PRIOR_LISTINGS)
-            for k in range(FOLDS)
-        ]
+    every = [F.lit(found[str(k)]).cast("double") for k in range(FOLDS)]
+    means = [
+        (F.coalesce(_outside(k, F.col("log_rate")), F.lit(0.0)) + PRIOR_LISTINGS * every[k]) / (F.coalesce(_outside(k, counted), F.lit(0)) + PRIOR_LISTINGS)
+        for k in range(FOLDS)
+    ]
+    priced = listings
+    for group, key in keys.items():
         known = listings.select(key.alias("key"), "fold", "log_rate").groupBy("key").agg(F.array(*means).alias("means"))
-        listings = listings.withColumn("key", key).join(known, "key", "left").withColumn(f"mean_{group}", of_fold(F.col("means"))).drop("key", "means")
-    return listings.withColumn("mean_all", of_fold(F.array(*every)))
+        if found[group] <= SENT_GROUPS:
+            known = F.broadcast(known)
+        priced = priced.withColumn("key", key).join(known, "key", "left").withColumn(f"mean_{group}", of_fold(F.col("means"))).drop("key", "means")
+    return priced.withColumn("mean_all", of_fold(F.array(*every)))
 
 
 def _terms() -> list[Column]:
