@@ -192,7 +192,8 @@ def airline_totals_reconciled(curated: DataFrame) -> DataFrame:
 def curated_once(raw: DataFrame) -> DataFrame:
     """Curated domestic movements with repeated and re-sent rows as one: ``copies`` of them, first delivered in ``first_file``.
 
-    Rows are equal when all columns of a curated movement are, NULL counting as equal to NULL.
+    Rows are equal when all columns of a curated movement are, NULL counting as equal to NULL. They are dealt out by these columns first:
+    few are copies, so adding up where they are read would only sort all rows of a large file in one task's memory.
     """
     rows = curate_flights(load_flights(raw, keep=["received_at", "source_file"])).repartition(*FLIGHT_COLUMNS)
     first = F.min(F.struct("received_at", "source_file"))["source_file"]
